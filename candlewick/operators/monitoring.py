@@ -15,11 +15,9 @@ HOUR = 3600
 
 def arrival_rate(records: DataFrame) -> DataFrame:
     """Per broker minute: records, parsed ticks, worst latency, late ticks, partitions."""
-    parsed = records.select(
-        "partition",
-        "broker_time",
-        T.parse_json_ticks(T.decode_text("value"))[-1].alias("event_time"),
-    )
+    parsed = T.with_tick_fields(
+        T.spread_input(records), T.decode_text("value"), ["partition", "broker_time"]
+    ).select("partition", "broker_time", "event_time")
     latency = C.epoch_seconds_fraction("broker_time", "event_time")
     return parsed.groupBy(C.truncate_to("broker_time", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("records"),

@@ -34,6 +34,21 @@ REJECT_REASONS: tuple[str, ...] = (
 )
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input read as fewer partitions than there are cores.
+
+    JSON parsing is the costly step of the tick path. A large input already
+    has more splits than cores and is returned as is (no shuffle); a few big
+    files are spread round-robin so every core parses. Streams pass through.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_text(value: str | Column = "value") -> Column:
     """Record bytes as UTF-8 text."""
     c = F.col(value) if isinstance(value, str) else value
@@ -45,25 +60,42 @@ def _quoted_field(text: Column, field: str) -> Column:
     return text.rlike(r'"' + field + r'"\s*:\s*"')
 
 
-def parse_json_ticks(text: Column) -> list[Column]:
-    """The nine tick fields of a JSON object in ``text``.
+def with_tick_fields(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
+    """``keep`` plus the nine tick fields of the JSON object in ``text``.
+
+    The text is parsed once into a struct, produced by a one-row ``inline``
+    generator, and the fields are read from it. The generator is a barrier
+    the optimizer does not push later filters through: a filter pushed below
+    the parse would inline it once per field it tests, and run before
+    ``spread_input`` spreads the work over the cores.
 
     A wrong JSON type gives null in that field only: a quoted number, and
     also a quoted ``"NaN"`` or ``"Infinity"``, which Spark's JSON reader would
     otherwise turn into a number. Text that is not a JSON object gives nulls.
     """
-    parsed = F.from_json(text, schemas.WIRE_TICK_SCHEMA)
-    out = [parsed["product_id"].alias("product_id")]
+    staged = df.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    text.alias("_text"),
+                    F.from_json(text, schemas.WIRE_TICK_SCHEMA).alias("_j"),
+                )
+            )
+        ),
+    )
+    out = [F.col(n) for n in staged.columns if n not in ("_text", "_j")]
+    out.append(F.col("_j.product_id").alias("product_id"))
     for name in schemas.PRICE_FIELDS:
-        v = parsed[name]
+        v = F.col("_j." + name)
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
         out.append(
-            F.when(special & _quoted_field(text, name), F.lit(None).cast("double"))
+            F.when(special & _quoted_field(F.col("_text"), name), F.lit(None).cast("double"))
             .otherwise(v)
             .alias(name)
         )
-    out.append(C.iso_instant(parsed["event_time"]).alias("event_time"))
-    return out
+    out.append(C.iso_instant(F.col("_j.event_time")).alias("event_time"))
+    return staged.select(*out)
 
 
 def parse_tick_records(records: DataFrame) -> DataFrame:
@@ -71,13 +103,12 @@ def parse_tick_records(records: DataFrame) -> DataFrame:
 
     ``ingestion_time`` is the broker's append time, so replays score the same.
     """
-    text = decode_text("value")
-    return records.select(
-        "partition",
-        "offset",
-        *parse_json_ticks(text),
-        F.col("broker_time").alias("ingestion_time"),
+    parsed = with_tick_fields(
+        spread_input(records),
+        decode_text("value"),
+        ["partition", "offset", F.col("broker_time").alias("ingestion_time")],
     )
+    return parsed.select(*schemas.TICK_COLUMNS)
 
 
 def is_clean() -> Column:
@@ -214,13 +245,10 @@ def quarantine(records: DataFrame) -> DataFrame:
 
     Invalid UTF-8 bytes in the raw text are replaced.
     """
-    text = decode_text("value")
-    parsed = records.select(
-        "partition",
-        "offset",
-        "broker_time",
-        F.make_valid_utf8(text).alias("raw_value"),
-        *parse_json_ticks(text),
+    parsed = with_tick_fields(
+        spread_input(records),
+        decode_text("value"),
+        ["partition", "offset", "broker_time", F.make_valid_utf8(decode_text("value")).alias("raw_value")],
     )
     return (
         parsed.withColumn("reason", reject_reason())

@@ -64,7 +64,7 @@ def tick_json_roundtrip(spark: SparkSession, data_dir: str, topic_path: str | No
     ticks = feed_ticks(spark, data_dir)
     sinks.tick_records_frame(ticks).select("msg_id", "key", "value").write.mode("append").parquet(path)
     written = spark.read.parquet(path)
-    back = written.select("msg_id", *T.parse_json_ticks(T.decode_text("value")))
+    back = T.with_tick_fields(written, T.decode_text("value"), ["msg_id"])
     back = back.select("msg_id", *[F.col(c).alias("_r_" + c) for c in back.columns if c != "msg_id"])
     joined = ticks.join(back, "msg_id")
     same = F.lit(True)
