@@ -5,6 +5,12 @@ records with broker time in ``[k*T, (k+1)*T)`` from the Unix epoch, and empty
 intervals run no batch (so batch ids count the non-empty intervals from 0).
 The watermark of a batch is the greatest event time among cleaned ticks of
 earlier batches minus the delay; a tick at or before it is dropped as late.
+
+``lateness="previous"`` models Spark's own rule for chained stateful
+operators (dedup then aggregation): rows are tested against the watermark
+the previous batch ran under, one batch behind, while state is evicted with
+the current one. That is what the live queries do; the default is the
+stricter current-batch rule.
 Surviving ticks are deduplicated keeping the first arrival, then scored with
 the broker time as clock, gated and aggregated.
 
@@ -61,8 +67,14 @@ def interval_id(trigger_seconds: Column) -> Column:
     return F.floor(F.unix_micros("ingestion_time") / step).cast("bigint")
 
 
-def with_watermarks(records: DataFrame, timeframes: Sequence[Timeframe]) -> DataFrame:
-    """Cleaned ticks per timeframe with ``batch_id`` and their batch's ``watermark``."""
+LATENESS_RULES = {"current": -1, "previous": -2}
+
+
+def with_watermarks(
+    records: DataFrame, timeframes: Sequence[Timeframe], lateness: str = "current"
+) -> DataFrame:
+    """Cleaned ticks per timeframe with ``batch_id`` and the ``watermark`` they are tested against."""
+    last = LATENESS_RULES[lateness]
     parsed = T.parse_tick_records(records)
     rows = fan_out(parsed.withColumn("_clean", T.is_clean()), timeframes).withColumn(
         "_k", interval_id(F.col("_trigger"))
@@ -72,7 +84,7 @@ def with_watermarks(records: DataFrame, timeframes: Sequence[Timeframe]) -> Data
         F.first("_delay").alias("_delay"),
     )
     order = Window.partitionBy("timeframe").orderBy("_k")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = order.rowsBetween(Window.unboundedPreceding, last)
     per = per.select(
         "timeframe",
         "_k",
@@ -89,20 +101,26 @@ def is_late() -> Column:
     return F.col("watermark").isNotNull() & (F.col("event_time") <= F.col("watermark"))
 
 
-def accepted_ticks(records: DataFrame, timeframes: Sequence[Timeframe]) -> DataFrame:
+def accepted_ticks(
+    records: DataFrame, timeframes: Sequence[Timeframe], lateness: str = "current"
+) -> DataFrame:
     """Ticks each timeframe's streaming dedup emits: not late, first arrival of each key."""
-    marked = with_watermarks(records, timeframes)
+    marked = with_watermarks(records, timeframes, lateness)
     return T.dedup_ticks(marked.filter(~is_late()), keys=("timeframe", *config.DEDUP_KEYS), order=ARRIVAL)
 
 
-def candle_versions(records: DataFrame, timeframes: Sequence[Timeframe] = config.TIMEFRAMES) -> DataFrame:
+def candle_versions(
+    records: DataFrame,
+    timeframes: Sequence[Timeframe] = config.TIMEFRAMES,
+    lateness: str = "current",
+) -> DataFrame:
     """Every candle version the update-mode streams write to history.
 
     One row per (candle, batch) in which the candle gained a good tick, with
     the values over all its ticks accepted up to the end of that batch. The
     running totals are a window over one candle's batches.
     """
-    good = T.gate_ticks(T.enrich_ticks(accepted_ticks(records, timeframes)))
+    good = T.gate_ticks(T.enrich_ticks(accepted_ticks(records, timeframes, lateness)))
     per_batch = good.groupBy(
         "timeframe",
         "_len",
@@ -136,26 +154,38 @@ def candle_versions(records: DataFrame, timeframes: Sequence[Timeframe] = config
     return K.candle_columns(running).select("timeframe", *schemas.CANDLE_COLUMNS, "batch_id")
 
 
-def stream_final(records: DataFrame, timeframes: Sequence[Timeframe] = config.TIMEFRAMES) -> DataFrame:
+def stream_final(
+    records: DataFrame,
+    timeframes: Sequence[Timeframe] = config.TIMEFRAMES,
+    lateness: str = "current",
+) -> DataFrame:
     """The serving tables after the whole stream: newest version of each candle."""
-    return latest_versions(candle_versions(records, timeframes))
+    return latest_versions(candle_versions(records, timeframes, lateness))
 
 
-def append_mode_candles(records: DataFrame, timeframes: Sequence[Timeframe] = config.TIMEFRAMES) -> DataFrame:
+def append_mode_candles(
+    records: DataFrame,
+    timeframes: Sequence[Timeframe] = config.TIMEFRAMES,
+    lateness: str = "current",
+) -> DataFrame:
     """Candles append-mode streams emit: windows closed by each timeframe's final watermark."""
     cleaned = fan_out(T.clean_ticks(T.parse_tick_records(records)), timeframes)
     final_wm = cleaned.groupBy("timeframe").agg(
         (F.max("event_time") - F.make_dt_interval(secs=F.first("_delay"))).alias("_wm")
     )
-    closed = stream_final(records, timeframes).join(final_wm, "timeframe").filter(
+    closed = stream_final(records, timeframes, lateness).join(final_wm, "timeframe").filter(
         C.label_time("window_end_ts") <= F.col("_wm")
     )
     return closed.select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
-def late_drops(records: DataFrame, timeframes: Sequence[Timeframe] = config.TIMEFRAMES) -> DataFrame:
+def late_drops(
+    records: DataFrame,
+    timeframes: Sequence[Timeframe] = config.TIMEFRAMES,
+    lateness: str = "current",
+) -> DataFrame:
     """Per timeframe and product: ticks dropped as late, worst lateness, first drop."""
-    late = with_watermarks(records, timeframes).filter(is_late())
+    late = with_watermarks(records, timeframes, lateness).filter(is_late())
     return late.groupBy("timeframe", "product_id").agg(
         F.count(F.lit(1)).alias("late_ticks"),
         F.max(C.epoch_seconds_fraction("watermark", "event_time")).alias("max_lateness_seconds"),
@@ -165,10 +195,12 @@ def late_drops(records: DataFrame, timeframes: Sequence[Timeframe] = config.TIME
 
 
 
-def stream_dedup(records: DataFrame, trigger_seconds: int = 2, delay_seconds: int = 60) -> DataFrame:
+def stream_dedup(
+    records: DataFrame, trigger_seconds: int = 2, delay_seconds: int = 60, lateness: str = "current"
+) -> DataFrame:
     """Ticks the streaming dedup emits over the whole stream, in tick columns."""
     tf = Timeframe("dedup", 60, int(delay_seconds), int(trigger_seconds))
-    return accepted_ticks(records, [tf]).select(*schemas.TICK_COLUMNS)
+    return accepted_ticks(records, [tf], lateness).select(*schemas.TICK_COLUMNS)
 
 
 def quality_counts(enriched: DataFrame) -> DataFrame:
