@@ -204,3 +204,101 @@ def ladder_spread(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     """Newest candle's high minus the sixth newest candle's low per series."""
     hist = S.in_lookback(candle_history(spark, data_dir), as_of)
     return S.ladder_spread(H.latest_versions(hist), as_of)
+
+
+_LATEST_SQL = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY timeframe, doc_id ORDER BY batch_id DESC) AS rn
+    FROM candle_history
+  ) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for candle_ranges.
+CANDLE_RANGES_SQL = f"""
+WITH latest AS ({_LATEST_SQL})
+SELECT timeframe, doc_id, product_id, window_start_ts,
+       max_price - min_price AS price_range,
+       CASE WHEN avg_price = 0 THEN NULL
+            WHEN isfinite((max_price - min_price) / avg_price) THEN round((max_price - min_price) / avg_price * 100, 3)
+            ELSE 'NaN'::DOUBLE END AS price_range_pct
+FROM latest
+"""
+
+# Reference SQL (DuckDB) for history_version_audit.
+HISTORY_VERSION_AUDIT_SQL = """
+WITH v AS (
+  SELECT timeframe, doc_id, batch_id, count(*) AS n, max(tick_count) AS tick_count,
+         min(min_price) AS min_price, max(max_price) AS max_price
+  FROM candle_history GROUP BY ALL
+), s AS (
+  SELECT *, coalesce(tick_count > lag(tick_count) OVER w AND min_price <= lag(min_price) OVER w
+                     AND max_price >= lag(max_price) OVER w, true) AS ok
+  FROM v WINDOW w AS (PARTITION BY timeframe, doc_id ORDER BY batch_id)
+)
+SELECT timeframe, doc_id, count(*) AS versions, sum(n) - count(*) AS copies,
+       min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id,
+       arg_max(tick_count, batch_id) AS final_tick_count, bool_and(ok) AS monotone
+FROM s GROUP BY timeframe, doc_id
+"""
+
+# Reference SQL (DuckDB) for timeframe_consistency_check.
+TIMEFRAME_CONSISTENCY_CHECK_SQL = f"""
+WITH latest AS ({_LATEST_SQL}), b AS (
+  SELECT *, time_bucket(INTERVAL 15 MINUTE, strptime(window_start_ts, '%Y-%m-%dT%H:%M:%S')) AS q FROM latest
+)
+SELECT product_id, strftime(q, '%Y-%m-%dT%H:%M:%S') AS window_start_ts,
+       sum(tick_count) FILTER (WHERE timeframe = '1m') AS count_1m,
+       sum(tick_count) FILTER (WHERE timeframe = '5m') AS count_5m,
+       sum(tick_count) FILTER (WHERE timeframe = '15m') AS count_15m,
+       coalesce(count_1m = count_5m AND count_5m = count_15m, false) AS consistent
+FROM b GROUP BY product_id, q
+"""
+
+_IN_RANGE_SQL = f"""
+  SELECT * FROM ({_LATEST_SQL})
+  WHERE window_start_ts BETWEEN '2026-06-30T19:00:00' AND '2026-06-30T21:00:00'
+"""
+
+# Reference SQL (DuckDB) for ladder_spread at the default as_of.
+LADDER_SPREAD_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY timeframe, product_id ORDER BY window_start_ts DESC) AS rk
+  FROM ({_IN_RANGE_SQL})
+)
+SELECT timeframe, product_id,
+       max(max_price) FILTER (WHERE rk = 1)
+       - coalesce(nullif(max(min_price) FILTER (WHERE rk = 6), 0), max(min_price) FILTER (WHERE rk = 1)) AS ladder_spread
+FROM r GROUP BY timeframe, product_id
+"""
+
+# Reference SQL (DuckDB) for dashboard_ladder at the default as_of.
+DASHBOARD_LADDER_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY timeframe, product_id ORDER BY window_start_ts DESC) AS rk
+  FROM ({_IN_RANGE_SQL})
+), k AS (
+  SELECT *, max(coalesce(nullif(tick_count, 0), 1)) OVER (PARTITION BY timeframe, product_id) AS m
+  FROM r WHERE rk <= 10
+)
+SELECT timeframe, product_id, CAST(rk AS INTEGER) AS rank,
+       CASE WHEN rk <= 5 THEN 'ask' ELSE 'bid' END AS side, window_start_ts,
+       CASE WHEN rk <= 5 THEN max_price ELSE min_price END AS level_price, tick_count,
+       CAST(round(CAST(tick_count AS DECIMAL(38, 10)) * 100 / m, 0) AS INTEGER) AS activity_pct
+FROM k
+"""
+
+# Reference SQL (DuckDB) for dashboard_chart at the default as_of.
+DASHBOARD_CHART_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY timeframe, product_id ORDER BY window_start_ts) AS n
+  FROM ({_IN_RANGE_SQL})
+), bars AS (
+  SELECT timeframe, product_id,
+         epoch(strptime(window_start_ts, '%Y-%m-%dT%H:%M:%S'))::BIGINT AS time,
+         avg_price AS open, max_price AS high, min_price AS low, avg_price AS close
+  FROM r WHERE n <= 200
+)
+SELECT * FROM bars
+WHERE time IS NOT NULL AND time <> 0 AND high IS NOT NULL AND high <> 0 AND NOT isnan(high)
+  AND low IS NOT NULL AND low <> 0 AND NOT isnan(low)
+"""

@@ -19,6 +19,12 @@ REFERENCE_SQL = {
     "candle_direction": (P.candle_direction, P.CANDLE_DIRECTION_SQL),
     "most_active_products": (P.most_active_products, P.MOST_ACTIVE_PRODUCTS_SQL),
     "candle_update_direction": (P.candle_update_direction, P.CANDLE_UPDATE_DIRECTION_SQL),
+    "candle_ranges": (P.candle_ranges, P.CANDLE_RANGES_SQL),
+    "history_version_audit": (P.history_version_audit, P.HISTORY_VERSION_AUDIT_SQL),
+    "timeframe_consistency_check": (P.timeframe_consistency_check, P.TIMEFRAME_CONSISTENCY_CHECK_SQL),
+    "ladder_spread": (P.ladder_spread, P.LADDER_SPREAD_SQL),
+    "dashboard_ladder": (P.dashboard_ladder, P.DASHBOARD_LADDER_SQL),
+    "dashboard_chart": (P.dashboard_chart, P.DASHBOARD_CHART_SQL),
 }
 
 
