@@ -78,3 +78,33 @@ def tick_json_roundtrip(spark: SparkSession, data_dir: str, topic_path: str | No
         F.col("_r_event_time").alias("event_time"),
         F.coalesce(same, F.lit(False)).alias("matches"),
     )
+
+
+_ROUTES_SQL = """
+  SELECT msg_id, conn_id, received_at, type,
+         CASE WHEN type IN ('ticker', 'subscriptions', 'error') THEN type ELSE 'ignored' END AS route,
+         CASE WHEN type = 'error' THEN json_extract_string(line, '$.message') END AS message,
+         CASE WHEN type = 'error' THEN json_extract_string(line, '$.reason') END AS reason
+  FROM (
+    SELECT *, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                   THEN json_extract_string(line, '$.type') END AS type
+    FROM feed_messages
+  )
+"""
+
+# Reference SQL (DuckDB) for feed_message_routes.
+FEED_MESSAGE_ROUTES_SQL = _ROUTES_SQL
+
+# Reference SQL (DuckDB) for feed_route_counts.
+FEED_ROUTE_COUNTS_SQL = f"""
+SELECT conn_id, route, count(*) AS messages, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM ({_ROUTES_SQL}) GROUP BY conn_id, route
+"""
+
+# Reference SQL (DuckDB) for feed_error_summary.
+FEED_ERROR_SUMMARY_SQL = f"""
+SELECT message, reason, count(*) AS errors, count(DISTINCT conn_id) AS connections,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({_ROUTES_SQL}) WHERE route = 'error' GROUP BY message, reason
+"""

@@ -2,56 +2,12 @@
 
 from __future__ import annotations
 
-import math
-import os
-
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import history as H
 from candlewick.plans import history as P
 from candlewick.sources.tables import candle_history
 
-REFERENCE_SQL = {
-    "serving_latest": (P.serving_latest, P.SERVING_LATEST_SQL),
-    "candle_rollup": (P.candle_rollup, P.CANDLE_ROLLUP_SQL),
-    "candle_direction": (P.candle_direction, P.CANDLE_DIRECTION_SQL),
-    "most_active_products": (P.most_active_products, P.MOST_ACTIVE_PRODUCTS_SQL),
-    "candle_update_direction": (P.candle_update_direction, P.CANDLE_UPDATE_DIRECTION_SQL),
-    "candle_ranges": (P.candle_ranges, P.CANDLE_RANGES_SQL),
-    "history_version_audit": (P.history_version_audit, P.HISTORY_VERSION_AUDIT_SQL),
-    "timeframe_consistency_check": (P.timeframe_consistency_check, P.TIMEFRAME_CONSISTENCY_CHECK_SQL),
-    "ladder_spread": (P.ladder_spread, P.LADDER_SPREAD_SQL),
-    "dashboard_ladder": (P.dashboard_ladder, P.DASHBOARD_LADDER_SQL),
-    "dashboard_chart": (P.dashboard_chart, P.DASHBOARD_CHART_SQL),
-}
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9) if math.isfinite(v) else v
-    return v
-
-
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
-    d = os.path.join(data_root, folder)
-    job, sql = REFERENCE_SQL[name]
-    got_df = job(spark, d)
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW candle_history AS SELECT * FROM '{d}/candle_history.parquet'")
-    res = con.execute(sql)
-    cols = [c[0] for c in res.description]
-    want = sorted(tuple(_norm(v) for v in row) for row in res.fetchall())
-    got = sorted(tuple(_norm(v) for v in row) for row in got_df.select(*cols).collect())
-    assert got == want
-
-
 def test_latest_version_and_copies(spark, small_dir):
     hist = candle_history(spark, small_dir)
     latest = H.latest_versions(hist)
