@@ -302,3 +302,20 @@ SELECT * FROM bars
 WHERE time IS NOT NULL AND time <> 0 AND high IS NOT NULL AND high <> 0 AND NOT isnan(high)
   AND low IS NOT NULL AND low <> 0 AND NOT isnan(low)
 """
+
+# Reference SQL (DuckDB) for dashboard_stats at the default as_of.
+DASHBOARD_STATS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY timeframe, product_id ORDER BY window_start_ts DESC) AS rk
+  FROM ({_IN_RANGE_SQL})
+), p AS (
+  SELECT timeframe, product_id, avg_price AS prev FROM r WHERE rk = 2
+)
+SELECT r.timeframe, r.product_id, window_start_ts, avg_price AS price, max_price AS window_high,
+       min_price AS window_low, total_volume, tick_count, max_price - min_price AS price_range,
+       CASE WHEN avg_price = 0 THEN NULL
+            WHEN isfinite((max_price - min_price) / avg_price) THEN round((max_price - min_price) / avg_price * 100, 3)
+            ELSE 'NaN'::DOUBLE END AS price_range_pct,
+       coalesce(avg_price >= prev, true) AS is_up
+FROM r LEFT JOIN p USING (timeframe, product_id) WHERE rk = 1
+"""

@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "ladder_spread": (HP.ladder_spread, HP.LADDER_SPREAD_SQL),
     "dashboard_ladder": (HP.dashboard_ladder, HP.DASHBOARD_LADDER_SQL),
     "dashboard_chart": (HP.dashboard_chart, HP.DASHBOARD_CHART_SQL),
+    "dashboard_stats": (HP.dashboard_stats, HP.DASHBOARD_STATS_SQL),
     "feed_message_routes": (FP.feed_message_routes, FP.FEED_MESSAGE_ROUTES_SQL),
     "feed_route_counts": (FP.feed_route_counts, FP.FEED_ROUTE_COUNTS_SQL),
     "feed_error_summary": (FP.feed_error_summary, FP.FEED_ERROR_SUMMARY_SQL),
