@@ -19,10 +19,17 @@ UNITS = (
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "cent cents dollar dollars euro euros percent degree degrees"
 ).split()
-WORDS = r"\p{N}+(?:[.,]\p{N}+)*|[\p{L}\p{M}]+"
+#: What parts words: ASCII signs, Latin-1 signs, and general and wide punctuation.
+GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]+"
+#: Separators within a number, such as those of 1,000.5, which is one word.
+IN_NUMBER = r"[.,](?<=[0-9].)(?=[0-9])"
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 
+def _words() -> Column:
+    return F.split(F.regexp_replace("text", IN_NUMBER, ""), GAPS)
+
+
 def _typed(word: Column) -> Column:
     """A placeholder for a number, a unit or a capitalised word; any other word stays."""
     start = F.substring(word, 1, 1)
@@ -31,18 +38,16 @@ def _typed(word: Column) -> Column:
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """The key, place and hash of every window of the texts' templates."""
-    typed = F.transform(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), _typed)
-    hashes = lambda t: F.when(
-        F.size(t) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(t) - WINDOW + 1), lambda i: F.xxhash64(F.slice(t, i, WINDOW)))
-    )
+    typed = F.transform(_words(), lambda word: F.xxhash64(_typed(word)))
+    window = lambda t, i: F.xxhash64(*(F.get(t, i + k) for k in range(WINDOW)))
+    hashes = lambda t: F.when(F.size(t) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(t) - WINDOW), lambda i: window(t, i)))
     # As the argument of a function, the template is made once for all its windows.
     return texts.select(key, F.posexplode(F.transform(F.array(typed), hashes)[0]).alias("place", "hash"))
 
 
 def _slots(found: DataFrame, texts: DataFrame, key: str, place: str, name: str) -> DataFrame:
     """``found`` with the window's own words, read again from the few texts that have one."""
-    words = F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))
-    own = texts.join(found.select(key).distinct(), key, "left_semi").select(key, words.alias("own"))
+    own = texts.join(found.select(key).distinct(), key, "left_semi").select(key, _words().alias("own"))
     return found.join(own, key).withColumn(name, F.slice("own", F.col(place) + 1, WINDOW)).drop("own")
 
 
@@ -59,9 +64,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SHARE
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     sought = _windows(items, "item_id").withColumnRenamed("place", "item_place")
-    words = F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))
     plain = F.size(F.filter(F.slice("own", F.col("item_place") + 1, WINDOW), lambda w: _typed(w) == w))
-    own = items.select("item_id", words.alias("own"))
+    own = items.select("item_id", _words().alias("own"))
     sought = stored(sought.join(own, "item_id").where(plain >= PLAIN_WORDS).select("item_id", "item_place", "hash"), "item-windows")
     sizes = sought.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
 

@@ -162,8 +162,12 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFram
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
+def vocabulary_file(folder: str | None = None) -> str:
+    """The tokenizer's file in ``folder``, which is that of TOKENIZER_DIR by default."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences, with a checksum of its ids."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = pack(read_table(spark, data_dir, "documents"), vocabulary)
+    pieces = pack(read_table(spark, data_dir, "documents"), vocabulary_file(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
