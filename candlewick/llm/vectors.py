@@ -72,7 +72,7 @@ def range_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.nda
         while len(row):
             opened[row, node] = True
             ahead = graph[node]
-            counts = np.minimum(ends[node + 1] - ends[node], 2 * DEGREE)
+            counts = ends[node + 1] - ends[node]
             at = np.repeat(ends[node], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             rows = np.r_[np.repeat(row, graph.shape[1]), np.repeat(row, counts)]
             nodes = np.r_[ahead.ravel(), back[at] // graph.shape[1]]
