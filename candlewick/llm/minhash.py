@@ -100,11 +100,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch], reach: int = 2) -> Iterator[p
             yield pa.RecordBatch.from_arrays([pa.array(node[step:][same]), pa.array(node[:-step][same])], ["a", "b"])
 
 
-def verified(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Those of ``links`` (a, b) whose texts share at least ``least`` of their distinct shingles."""
-    nodes = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """doc_id and the sorted distinct shingles of each text, as unsigned 32-bit numbers."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in blocks(batch.column(1)):
                 owner, value = shingles(block)
@@ -112,6 +111,12 @@ def verified(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                 packed = [np.unique(value[a:b].astype(np.uint32)).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(block)), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
 
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def verified(links: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``links`` (a, b) whose texts share at least ``least`` of their distinct shingles."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -121,8 +126,7 @@ def verified(links: DataFrame, docs: DataFrame, least: float) -> DataFrame:
                 keep.append(shared >= least * (len(x) + len(y) - shared))
             yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
-    table = stored(docs.select(F.col("doc_id").cast("long"), "text").join(nodes, "doc_id").mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
-    left, right = (table.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     return links.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
@@ -144,8 +148,10 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     buckets = texts.select("node", "bands", F.posexplode("bands").alias("i", "bucket")).select("bucket", following.alias("next"), "node")
     heads = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.min_by("node", F.xxhash64("node", "bucket")).alias("other"), F.count("*").alias("n")).where("n > 1")
     headed = stored(buckets.join(heads, "bucket").select("bucket", "next", "node", "least", "other"), "buckets")
+    met = headed.select(F.col("node").alias("doc_id")).distinct()  # only these texts are read again
+    sets = stored(shingle_sets(docs.join(met, "doc_id", "left_semi")), "shingles")
     pairs = lambda a, b: headed.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    links = stored(verified(pairs("node", "least").distinct(), docs, least), "links")
+    links = stored(verified(pairs("node", "least").distinct(), sets, least), "links")
     groups = connected_components(links)
 
     beside = headed.repartitionByRange("bucket", "next", "node").sortWithinPartitions("bucket", "next", "node").select("bucket", "node").mapInArrow(_neighbours, "a long, b long")
@@ -153,7 +159,7 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
     apart = more.join(of("a"), "a", "left").join(of("b"), "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     apart = stored(apart.join(links, ["a", "b"], "left_anti"), "apart")
-    groups = connected_components(links.union(verified(apart, docs, least).select("a", "b")))
+    groups = connected_components(links.union(verified(apart, sets, least).select("a", "b")))
 
     classes = texts.select("words_a", "words_b", "node").join(groups, "node", "left").select("words_a", "words_b", F.coalesce("component", "node").alias("class_id"))
     return rows.join(classes, ["words_a", "words_b"]).select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
