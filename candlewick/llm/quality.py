@@ -26,7 +26,7 @@ def document_statistics(block: Block) -> np.ndarray:
     symbols = ~IS_WORD[data] & (data > 32)
     after_symbol = np.r_[False, symbols[:-1]]
     distinct = np.bincount(text[np.unique(key ^ mix(text), return_index=True)[1]], minlength=n)
-    same = np.r_[False, (key[1:] == key[:-1]) & (text[1:] == text[:-1])]
+    same = np.r_[False, (key[1:] == key[:-1]) & (text[1:] == text[:-1])][: len(key)]
     pair = key[1:] * np.uint64(3) ^ key[:-1]
     inside = text[1:] == text[:-1]
     pairs = np.bincount(text[1:][inside], minlength=n)

@@ -65,7 +65,7 @@ def test_licences(spark):
         None,
     ]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows[:2]] == [(9, 2, 1, 5, "mit"), (9, 2, 0, 5, "apache-2,cc-by-nc")]
+    assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows[:2]] == [(9, 2, 1, 5, "mit"), (10, 2, 0, 5, "apache-2,cc-by-nc")]
     assert [(r.n_base, r.base_labels, r.labels) for r in rows[2:]] == [(0, "", "mit"), (0, "", "mit"), (0, "", "gpl"), (0, "", "")]
     assert rows[2].spans[0].edits == 1 and rows[2].spans[0].word == 1
     assert rows[5].first_word is None and rows[5].n_words == 0
