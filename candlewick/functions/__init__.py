@@ -1,31 +1 @@
 """Column expressions used by the operators: casts, symbols, spreads, scores, time."""
-
-from candlewick.functions.columns import (
-    epoch_seconds_fraction,
-    flag_wide_spread,
-    iso_instant,
-    latency_seconds,
-    mid_price,
-    normalize_symbol,
-    quality_score,
-    safe_double,
-    spread,
-    spread_pct,
-    time_label,
-    truncate_to,
-)
-
-__all__ = [
-    "epoch_seconds_fraction",
-    "flag_wide_spread",
-    "iso_instant",
-    "latency_seconds",
-    "mid_price",
-    "normalize_symbol",
-    "quality_score",
-    "safe_double",
-    "spread",
-    "spread_pct",
-    "time_label",
-    "truncate_to",
-]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from candlewick import config
 from candlewick.config import QualityTier
@@ -23,8 +24,20 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def safe_double(c: ColumnOrName, default: float = 0.0) -> Column:
-    """Lenient number: text or a number as double; missing or unreadable gives ``default``."""
-    return F.coalesce(_col(c).try_cast("double"), F.lit(default))
+    """Lenient number: text or a number as double; missing or unreadable gives ``default``.
+
+    A number with a type letter, such as ``1.5d``, is unreadable, although Spark casts it.
+    """
+    typed = _col(c).cast("string").rlike(r"[0-9.][dDfF]\s*$")
+    return F.coalesce(F.when(~typed, _col(c).try_cast("double")), F.lit(default))
+
+
+def one_json_object(text: Column, schema: StructType) -> Column:
+    """The JSON objects that ``text`` holds, as an array; text that is one object gives one element.
+
+    Within brackets, text after the object makes the whole unreadable instead of being ignored.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
 
 
 def normalize_symbol(c: ColumnOrName) -> Column:
@@ -35,9 +48,10 @@ def normalize_symbol(c: ColumnOrName) -> Column:
 def iso_instant(c: ColumnOrName) -> Column:
     """Parse an ISO 8601 instant (optional fraction, zone Z or +hh:mm) to a timestamp.
 
-    Anything else, including a bare number, gives null. Microseconds are kept.
+    Anything else, including a bare number, gives null. Microseconds are kept, finer digits cut.
     """
-    return F.try_to_timestamp(_col(c), F.lit(config.ISO_INSTANT_FORMAT))
+    micros = F.regexp_replace(_col(c), r"(\.[0-9]{6})[0-9]+", "$1")
+    return F.try_to_timestamp(micros, F.lit(config.ISO_INSTANT_FORMAT))
 
 
 def spread(bid: ColumnOrName = "bid", ask: ColumnOrName = "ask") -> Column:

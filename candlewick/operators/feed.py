@@ -1,8 +1,8 @@
 """Exchange feed lines -> routed messages -> keyed tick records.
 
 Feed normalisation is stateless, one message at a time, so it runs as one
-narrow stage; the only join is with the product list, which is broadcast when
-its size is checked to be small (``joins.bounded_broadcast``).
+narrow stage; the only join is with the product list, which Spark broadcasts when
+its files are small.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import columns as C
-from candlewick.operators.joins import bounded_broadcast
 
 ROUTED_TYPES: tuple[str, ...] = ("ticker", "subscriptions", "error")
 # Tick fields and the feed fields they come from.
@@ -29,7 +28,9 @@ TICK_FIELD_SOURCES: tuple[tuple[str, str], ...] = (
 
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Each line read as one JSON object with every field as text, under ``m``."""
-    return messages.withColumn("m", F.from_json("line", schemas.FEED_MESSAGE_SCHEMA))
+    found = C.one_json_object(F.col("line"), schemas.FEED_MESSAGE_SCHEMA)
+    staged = messages.select("*", F.inline(F.array(F.struct(found.alias("_a")))))  # parsed once
+    return staged.withColumn("m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
 
 
 def route() -> Column:
@@ -96,7 +97,7 @@ def subscriptions(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     listed = symbols.select(
         "product_id", F.lit(True).alias("in_list"), F.col("subscribed").alias("subscribed")
     )
-    joined = subs.join(bounded_broadcast(listed), "product_id", "left")
+    joined = subs.join(listed, "product_id", "left")
     return joined.select(
         "conn_id",
         "product_id",
@@ -134,7 +135,7 @@ def is_complete() -> Column:
 
 
 def _subscribed(symbols: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return (
         symbols.filter(F.col("subscribed")).select(F.col("product_id").alias("_symbol"), F.lit(True).alias("_sub"))
     )
 

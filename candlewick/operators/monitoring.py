@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import columns as C
 from candlewick.operators import ticks as T
-from candlewick.operators.joins import bounded_broadcast
 from candlewick.operators.sequences import next_pairs
 
 HOUR = 3600
@@ -16,7 +15,7 @@ HOUR = 3600
 def arrival_rate(records: DataFrame) -> DataFrame:
     """Per broker minute: records, parsed ticks, worst latency, late ticks, partitions."""
     parsed = T.with_tick_fields(
-        T.spread_input(records), T.decode_text("value"), ["partition", "broker_time"]
+        records, T.decode_text("value"), ["partition", "broker_time"]
     ).select("partition", "broker_time", "event_time")
     latency = C.epoch_seconds_fraction("broker_time", "event_time")
     return parsed.groupBy(C.truncate_to("broker_time", 60).alias("minute_start")).agg(
@@ -118,7 +117,7 @@ def symbol_variants(records: DataFrame, symbols: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .withColumn("normalised", C.normalize_symbol("raw_product_id"))
     )
-    listed = bounded_broadcast(
+    listed = (
         symbols.select(F.col("product_id").alias("normalised"), F.lit(True).alias("_k"), "subscribed")
     )
     return raw.join(listed, "normalised", "left").select(

@@ -34,21 +34,6 @@ REJECT_REASONS: tuple[str, ...] = (
 )
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input read as fewer partitions than there are cores.
-
-    JSON parsing is the costly step of the tick path. A large input already
-    has more splits than cores and is returned as is (no shuffle); a few big
-    files are spread round-robin so every core parses. Streams pass through.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def decode_text(value: str | Column = "value") -> Column:
     """Record bytes as UTF-8 text."""
     c = F.col(value) if isinstance(value, str) else value
@@ -66,8 +51,7 @@ def with_tick_fields(df: DataFrame, text: Column, keep: list[str | Column]) -> D
     The text is parsed once into a struct, produced by a one-row ``inline``
     generator, and the fields are read from it. The generator is a barrier
     the optimizer does not push later filters through: a filter pushed below
-    the parse would inline it once per field it tests, and run before
-    ``spread_input`` spreads the work over the cores.
+    the parse would inline it once per field it tests.
 
     A wrong JSON type gives null in that field only: a quoted number, and
     also a quoted ``"NaN"`` or ``"Infinity"``, which Spark's JSON reader would
@@ -79,22 +63,24 @@ def with_tick_fields(df: DataFrame, text: Column, keep: list[str | Column]) -> D
             F.array(
                 F.struct(
                     text.alias("_text"),
-                    F.from_json(text, schemas.WIRE_TICK_SCHEMA).alias("_j"),
+                    C.one_json_object(text, schemas.WIRE_TICK_SCHEMA).alias("_a"),
                 )
             )
         ),
     )
-    out = [F.col(n) for n in staged.columns if n not in ("_text", "_j")]
-    out.append(F.col("_j.product_id").alias("product_id"))
+    out = [F.col(n) for n in staged.columns if n not in ("_text", "_a")]
+    tick = F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))
+    product = F.when(_quoted_field(F.col("_text"), "product_id"), tick["product_id"])
+    out.append(product.alias("product_id"))
     for name in schemas.PRICE_FIELDS:
-        v = F.col("_j." + name)
+        v = tick[name]
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
         out.append(
             F.when(special & _quoted_field(F.col("_text"), name), F.lit(None).cast("double"))
             .otherwise(v)
             .alias(name)
         )
-    out.append(C.iso_instant(F.col("_j.event_time")).alias("event_time"))
+    out.append(C.iso_instant(tick["event_time"]).alias("event_time"))
     return staged.select(*out)
 
 
@@ -104,7 +90,7 @@ def parse_tick_records(records: DataFrame) -> DataFrame:
     ``ingestion_time`` is the broker's append time, so replays score the same.
     """
     parsed = with_tick_fields(
-        spread_input(records),
+        records,
         decode_text("value"),
         ["partition", "offset", F.col("broker_time").alias("ingestion_time")],
     )
@@ -246,7 +232,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     Invalid UTF-8 bytes in the raw text are replaced.
     """
     parsed = with_tick_fields(
-        spread_input(records),
+        records,
         decode_text("value"),
         ["partition", "offset", "broker_time", F.make_valid_utf8(decode_text("value")).alias("raw_value")],
     )

@@ -43,7 +43,7 @@ def feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_ticks(feed_messages(spark, data_dir), symbols(spark, data_dir))
 
 
-def feed_to_topic(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+def feed_to_topic(spark: SparkSession, data_dir: str, topic_path: str | None = None, run_id: int = 0) -> DataFrame:
     """Publish feed ticks as keyed JSON records to a folder; return the ticks written.
 
     The records (``key``, ``value``) are what a Kafka sink receives; pass a
@@ -52,18 +52,15 @@ def feed_to_topic(spark: SparkSession, data_dir: str, topic_path: str | None = N
     path = topic_path or f"{new_run_dir(spark, 'feed_topic')}/records"
     ticks = feed_ticks(spark, data_dir)
     framed = sinks.tick_records_frame(ticks)
-    framed.select("msg_id", "key", "value", *[c for c in ticks.columns if c not in ("msg_id", "key")]).write.mode(
-        "append"
-    ).parquet(path)
-    return spark.read.parquet(path).select(*ticks.columns)
+    rows = framed.select("msg_id", "key", "value", *[c for c in ticks.columns if c not in ("msg_id", "key")])
+    return sinks.write_run(rows, path, run_id).select(*ticks.columns)
 
 
-def tick_json_roundtrip(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+def tick_json_roundtrip(spark: SparkSession, data_dir: str, topic_path: str | None = None, run_id: int = 0) -> DataFrame:
     """Write feed ticks as topic records, read them back with the tick parser, compare."""
     path = topic_path or f"{new_run_dir(spark, 'roundtrip')}/records"
     ticks = feed_ticks(spark, data_dir)
-    sinks.tick_records_frame(ticks).select("msg_id", "key", "value").write.mode("append").parquet(path)
-    written = spark.read.parquet(path)
+    written = sinks.write_run(sinks.tick_records_frame(ticks).select("msg_id", "key", "value"), path, run_id)
     back = T.with_tick_fields(written, T.decode_text("value"), ["msg_id"])
     back = back.select("msg_id", *[F.col(c).alias("_r_" + c) for c in back.columns if c != "msg_id"])
     joined = ticks.join(back, "msg_id")

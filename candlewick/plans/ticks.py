@@ -106,12 +106,11 @@ def candles_batch(
     return sinks.read_serving(spark, serving_path).select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
-def reject_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def reject_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None, run_id: int = 0) -> DataFrame:
     """Write every rejected record with its first failing reason; return the quarantine table."""
     path = quarantine_path or f"{new_run_dir(spark, 'quarantine')}/rejects"
     rejects = T.quarantine(tick_records(spark, data_dir)).drop("product_id")
-    rejects.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.write_run(rejects, path, run_id)
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

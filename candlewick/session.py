@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,9 +42,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unused folder under the shared folder, for one job run."""
+    """An unused path under the shared folder, for one job run; Spark creates it when it writes."""
     base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=False)
-    return path
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

@@ -24,7 +24,8 @@ VERSIONED_HISTORY_PARTITIONS: tuple[str, ...] = schemas.HISTORY_PARTITIONS + ("b
 def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` replacing only the partitions it holds; others stay untouched."""
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *partitions)  # few files per partition, split where one is large
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -32,6 +33,12 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str], fm
     )
 
 
+def write_run(df: DataFrame, path: str, run_id: int) -> DataFrame:
+    """Write the rows of one run and return them as read back; the same run again replaces them."""
+    overwrite_partitions(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"])
+    return df.sparkSession.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+
+
 def write_serving(candles: DataFrame, path: str, batch_id: int) -> None:
     """Upsert candles by ``doc_id``: add them as version ``batch_id``.
 
