@@ -55,15 +55,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SHARE
     """The benchmark items that documents hold: doc_id, item_id, windows, share, reparameterised.
 
     Texts become templates: numbers, units and capitalised words turn into typed placeholders.
+    A document wholly in capitals is read in lower case, and items are sought so too.
     Windows of eight template words are joined by hash. A document holds an item when ``least``
     of the item's windows lie in it, in line, and its values agree: each value of the item
     stands for one value in the document, wherever it recurs. ``reparameterised`` tells that
     some value differs. Null texts hold nothing; repeated items are reported by item_id; rows
     with a null id are left out. Other columns of either table are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
+    read = F.when(F.col("text") == F.upper("text"), F.lower("text")).otherwise(F.col("text"))
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), read.alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    sought = _windows(items, "item_id").withColumnRenamed("place", "item_place")
+    small = items.select("item_id", F.lower("text").alias("text"))
+    sought = _windows(items, "item_id").union(_windows(small, "item_id")).distinct().withColumnRenamed("place", "item_place")
     plain = F.size(F.filter(F.slice("own", F.col("item_place") + 1, WINDOW), lambda w: _typed(w) == w))
     own = items.select("item_id", _words().alias("own"))
     sought = stored(sought.join(own, "item_id").where(plain >= PLAIN_WORDS).select("item_id", "item_place", "hash"), "item-windows")
@@ -78,10 +81,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SHARE
     valued = _slots(_slots(line, docs, "doc_id", "place", "there"), items, "item_id", "item_place", "here")
     pairs = valued.select("doc_id", "item_id", "line", "windows", "item_windows", F.explode(F.arrays_zip("here", "there")).alias("w"))
     values = pairs.groupBy("doc_id", "item_id", "line", "windows", "item_windows", F.col("w.here").alias("here")).agg(
-        F.min("w.there").alias("least"), F.max("w.there").alias("most")
+        F.min(F.lower("w.there")).alias("least"), F.max(F.lower("w.there")).alias("most")
     )
     agreed = values.groupBy("doc_id", "item_id", "line", "windows", "item_windows").agg(
-        F.bool_and(F.col("least") == F.col("most")).alias("agreed"), F.bool_or(F.col("least") != F.col("here")).alias("changed")
+        F.bool_and(F.col("least") == F.col("most")).alias("agreed"), F.bool_or(F.col("least") != F.lower("here")).alias("changed")
     )
     best = agreed.where("agreed").groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("item_windows")).alias("share"), F.bool_and("changed").alias("reparameterised")
