@@ -47,7 +47,7 @@ def labelled(rows: DataFrame, labels: DataFrame, label: str, count: int = TRAIN_
     share = count / max(known.count(), 1)
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return rows.join(known, "doc_id")
+    return rows.join(F.broadcast(known), "doc_id")  # about ``count`` rows at most
 
 
 def training_rows(features: DataFrame, labels: DataFrame, label: str, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,29 +17,35 @@ from candlewick.sources.tables import read_table
 MIN_LANGUAGE_SCORE = 0.2
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` less the ids in ``rejected``. These are written first, so their true size tells Spark how to join them."""
+    ids = stored(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those scored as toxic."""
     scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scored.where("predicted = 1"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
     found = language.identify(docs, language.learn(docs))
     unknown = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, unknown)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
     copies = minhash.near_duplicates(docs).where("NOT kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, copies)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
     leaks = contamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
