@@ -37,18 +37,19 @@ def _typed(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """The key, place and hash of every window of the texts' templates."""
-    typed = F.transform(_words(), lambda word: F.xxhash64(_typed(word)))
-    window = lambda t, i: F.xxhash64(*(F.get(t, i + k) for k in range(WINDOW)))
-    hashes = lambda t: F.when(F.size(t) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(t) - WINDOW), lambda i: window(t, i)))
-    # As the argument of a function, the template is made once for all its windows.
-    return texts.select(key, F.posexplode(F.transform(F.array(typed), hashes)[0]).alias("place", "hash"))
-
-
-def _slots(found: DataFrame, texts: DataFrame, key: str, place: str, name: str) -> DataFrame:
-    """``found`` with the window's own words, read again from the few texts that have one."""
-    own = texts.join(found.select(key).distinct(), key, "left_semi").select(key, _words().alias("own"))
-    return found.join(own, key).withColumn(name, F.slice("own", F.col(place) + 1, WINDOW)).drop("own")
+    """The key, place and hash of every window of the texts' templates, and the hashes of its own words."""
+    each = lambda words: F.struct(
+        F.transform(words, lambda w: F.xxhash64(_typed(w))).alias("typed"), F.transform(words, lambda w: F.xxhash64(F.lower(w))).alias("own")
+    )
+    window = lambda x, i: F.struct(
+        F.xxhash64(*(F.get(x["typed"], i + k) for k in range(WINDOW))).alias("hash"), F.slice(x["own"], i + 1, WINDOW).alias("own")
+    )
+    windows = lambda x: F.when(
+        F.size(x["typed"]) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(x["typed"]) - WINDOW), lambda i: window(x, i))
+    )
+    # As the argument of a function, each step's result is made once for all windows.
+    found = F.transform(F.transform(F.array(_words()), each), windows)[0]
+    return texts.select(key, F.posexplode(found).alias("place", "window")).select(key, "place", "window.hash", "window.own")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SHARE) -> DataFrame:
@@ -64,29 +65,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SHARE
     """
     read = F.when(F.col("text") == F.upper("text"), F.lower("text")).otherwise(F.col("text"))
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), read.alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("text"))  # ids may repeat with other texts
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(item.alias("item_id"), "text").distinct()
     small = items.select("item_id", F.lower("text").alias("text"))
-    sought = _windows(items, "item_id").union(_windows(small, "item_id")).distinct().withColumnRenamed("place", "item_place")
-    plain = F.size(F.filter(F.slice("own", F.col("item_place") + 1, WINDOW), lambda w: _typed(w) == w))
-    own = items.select("item_id", _words().alias("own"))
-    sought = stored(sought.join(own, "item_id").where(plain >= PLAIN_WORDS).select("item_id", "item_place", "hash"), "item-windows")
+    sought = _windows(items, "item_id").union(_windows(small, "item_id")).select("item_id", F.col("place").alias("item_place"), "hash").distinct()
+    here = F.slice("words", F.col("item_place") + 1, WINDOW)
+    sought = sought.join(items.select("item_id", _words().alias("words")), "item_id").select("item_id", "item_place", "hash", here.alias("here"))
+    sought = stored(sought.where(F.size(F.filter("here", lambda w: _typed(w) == w)) >= PLAIN_WORDS), "item-windows")
     sizes = sought.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
 
     # The written table's size tells Spark whether it can broadcast the items' windows.
-    found = stored(_windows(docs, "doc_id").join(sought, "hash").select("doc_id", "place", "item_id", "item_place"), "item-finds")
+    found = _windows(docs, "doc_id").join(sought.drop("here"), "hash")
+    found = stored(found.select("doc_id", "place", "item_id", "item_place", F.col("own").alias("there")), "item-finds")
     line = found.withColumn("line", F.col("place") - F.col("item_place"))
     runs = line.groupBy("doc_id", "item_id", "line").agg(F.count_distinct("item_place").alias("windows")).join(sizes, "item_id")
     runs = runs.where(F.col("windows") >= least * F.col("item_windows"))
-    line = line.join(runs, ["doc_id", "item_id", "line"])
-    valued = _slots(_slots(line, docs, "doc_id", "place", "there"), items, "item_id", "item_place", "here")
+    valued = line.join(runs, ["doc_id", "item_id", "line"]).join(sought.select("item_id", "item_place", "here").distinct(), ["item_id", "item_place"])
     pairs = valued.select("doc_id", "item_id", "line", "windows", "item_windows", F.explode(F.arrays_zip("here", "there")).alias("w"))
     values = pairs.groupBy("doc_id", "item_id", "line", "windows", "item_windows", F.col("w.here").alias("here")).agg(
-        F.min(F.lower("w.there")).alias("least"), F.max(F.lower("w.there")).alias("most")
+        F.min("w.there").alias("least"), F.max("w.there").alias("most")
     )
     agreed = values.groupBy("doc_id", "item_id", "line", "windows", "item_windows").agg(
-        F.bool_and(F.col("least") == F.col("most")).alias("agreed"), F.bool_or(F.col("least") != F.lower("here")).alias("changed")
+        F.bool_and(F.col("least") == F.col("most")).alias("agreed"), F.bool_or(F.col("least") != F.xxhash64(F.lower("here"))).alias("changed")
     )
-    best = agreed.where("agreed").groupBy("doc_id", "item_id").agg(
+    best = agreed.where("agreed").groupBy("doc_id", F.col("item_id.id").alias("item_id")).agg(
         F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("item_windows")).alias("share"), F.bool_and("changed").alias("reparameterised")
     )
     return best
