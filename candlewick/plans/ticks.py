@@ -129,24 +129,23 @@ def history_backfill(
     from_date: date | None = None,
     to_date: date | None = None,
     history_path: str | None = None,
+    replay_id: int = 0,
 ) -> DataFrame:
-    """Rebuild final candles of [from_date, to_date] into a date-partitioned history.
+    """Rebuild final candles of [from_date, to_date] in a history that ``candles_batch`` or a stream also writes.
 
-    Every tick is aggregated (a window starting just before midnight keeps its
-    ticks), then only windows starting in the range are written, replacing
-    exactly those (timeframe, date) partitions.
+    Every window lies within one day, so ticks of other days are left out before any shuffle.
+    The rebuilt (timeframe, date) partitions of this replay id are replaced, all others stay.
+    In a history with streamed versions, pass an id above theirs, as readers take the newest.
     """
     path = history_path or f"{new_run_dir(spark, 'backfill')}/history"
-    table = candle_replay(spark, data_dir)
-    day = F.make_date("year", "month", "day")
-    if from_date is not None:
-        table = table.filter(day >= F.lit(from_date))
-    if to_date is not None:
-        table = table.filter(day <= F.lit(to_date))
-    sinks.write_dated(table, path)
-    written = spark.read.parquet(path)
+    ticks = clean_ticks(spark, data_dir)
+    written = F.col("batch_id") == replay_id
     if from_date is not None:
-        written = written.filter(F.make_date("year", "month", "day") >= F.lit(from_date))
+        ticks = ticks.filter(F.to_date("event_time") >= F.lit(from_date))
+        written &= F.make_date("year", "month", "day") >= F.lit(from_date)
     if to_date is not None:
-        written = written.filter(F.make_date("year", "month", "day") <= F.lit(to_date))
-    return written.select("timeframe", *schemas.CANDLE_COLUMNS)
+        ticks = ticks.filter(F.to_date("event_time") <= F.lit(to_date))
+        written &= F.make_date("year", "month", "day") <= F.lit(to_date)
+    good = T.gate_ticks(T.enrich_ticks(T.dedup_ticks(ticks)))
+    sinks.write_history(K.candle_table(good, config.TIMEFRAMES), path, replay_id)
+    return spark.read.parquet(path).filter(written).select("timeframe", *schemas.CANDLE_COLUMNS)

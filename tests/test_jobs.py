@@ -56,6 +56,16 @@ def test_backfill_replaces_only_its_dates(spark, small_dir, scratch):
     assert _rows(reread) == everything
 
 
+def test_backfill_into_a_replayed_history(spark, small_dir, scratch):
+    replayed = _rows(TP.candles_batch(spark, small_dir, f"{scratch}/serving", f"{scratch}/history"))
+    day = date(2026, 7, 1)
+    part = TP.history_backfill(spark, small_dir, from_date=day, to_date=day, history_path=f"{scratch}/history")
+    counts = lambda df: _rows(df.select("timeframe", "doc_id", "tick_count", "day"))
+    everything = spark.read.parquet(f"{scratch}/history")
+    assert everything.count() == len(replayed)
+    assert counts(part) == counts(everything.where("day = 1")) != []
+
+
 def test_feed_stream_equals_batch_and_round_trip(spark, small_dir):
     batch = FP.feed_ticks(spark, small_dir)
     stream = SP.stream_feed_to_topic(spark, small_dir)
