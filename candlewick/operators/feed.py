@@ -111,6 +111,7 @@ def _ticker_fields(parsed: DataFrame) -> DataFrame:
     """Ticker messages with the tick fields, numbers defaulted to 0.0."""
     cols = [
         "msg_id",
+        "received_at",
         F.col("m.product_id").alias("product_id"),
         *[C.safe_double(F.col("m." + src)).alias(dst) for dst, src in TICK_FIELD_SOURCES],
         F.col("m.time").alias("event_time"),
@@ -140,14 +141,38 @@ def _subscribed(symbols: DataFrame) -> DataFrame:
     )
 
 
+def _kept(messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    ticks = _ticker_fields(parse_feed(messages)).join(_subscribed(symbols), "_symbol", "left_semi")
+    return ticks.filter(is_complete())
+
+
+def arrived_ticks(messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The ticks of ``feed_ticks`` in the columns of parsed topic records.
+
+    They arrive when their message is received, in the order of ``msg_id``.
+    """
+    return _kept(messages, symbols).select(
+        F.lit(0).alias("partition"),
+        F.col("msg_id").alias("offset"),
+        "product_id",
+        *schemas.PRICE_FIELDS,
+        C.iso_instant("event_time").alias("event_time"),
+        F.col("received_at").alias("ingestion_time"),
+    )
+
+
+def feed_events(messages: DataFrame) -> DataFrame:
+    """What the exchange reports beside prices: subscription confirmations and errors."""
+    return route_messages(messages).where(F.col("route").isin("subscriptions", "error")).drop("type")
+
+
 def feed_ticks(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     """Keyed tick records from feed lines: subscribed, complete ticker messages only.
 
     ``product_id`` and ``event_time`` keep the message text; ``key`` is the
     product id as UTF-8 bytes.
     """
-    ticks = _ticker_fields(parse_feed(messages)).join(_subscribed(symbols), "_symbol", "left_semi")
-    return ticks.filter(is_complete()).select(
+    return _kept(messages, symbols).select(
         "msg_id",
         F.col("product_id").cast("binary").alias("key"),
         "product_id",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import columns as C
+from candlewick.operators.sequences import next_pairs
 
 CANDLE_KEY: tuple[str, ...] = ("timeframe", "doc_id")
 VERSION_KEY: tuple[str, ...] = ("timeframe", "doc_id", "batch_id")
@@ -173,6 +174,36 @@ def rollup(
     )
 
 
+def fill_gaps(final: DataFrame, bucket_seconds: int = 30 * 86400) -> DataFrame:
+    """Final candles plus one for each window without ticks between a series' first and last.
+
+    A filled window repeats the average price of the candle before it, with no ticks or volume.
+    """
+    start = F.unix_seconds(C.label_time("window_start_ts"))
+    seconds = F.unix_seconds(C.label_time("window_end_ts")) - start
+    timed = final.select("timeframe", "product_id", "avg_price", start.alias("start"), seconds.alias("seconds"))
+    pairs = next_pairs(
+        timed, ["timeframe", "product_id"], "start", F.floor(F.col("start") / bucket_seconds), ["avg_price", "seconds"]
+    )
+    step = F.col("prev_seconds")
+    gaps = pairs.where(F.col("next_start") - F.col("prev_start") > step)
+    empty = gaps.withColumn("at", F.explode(F.sequence(F.col("prev_start") + step, F.col("next_start") - step, step)))
+    price = F.col("prev_avg_price")
+    filled = empty.select(
+        "timeframe",
+        "product_id",
+        C.time_label(F.timestamp_seconds("at")).alias("window_start_ts"),
+        C.time_label(F.timestamp_seconds(F.col("at") + step)).alias("window_end_ts"),
+        price.alias("avg_price"),
+        price.alias("min_price"),
+        price.alias("max_price"),
+        F.lit(0).cast("bigint").alias("tick_count"),
+        F.lit(0.0).alias("total_volume"),
+        F.lit(True).alias("filled"),
+    )
+    return final.withColumn("filled", F.lit(False)).select(filled.columns).unionByName(filled)
+
+
 def timeframe_consistency(final: DataFrame, base_seconds: int = 900) -> DataFrame:
     """Per product and quarter hour, 1m and 5m tick counts summed against the 15m count."""
     bucket = C.truncate_to(C.label_time("window_start_ts"), base_seconds)

@@ -29,33 +29,36 @@ def arrival_rate(records: DataFrame) -> DataFrame:
 
 def partition_load(records: DataFrame) -> DataFrame:
     """Per topic partition: volume, distinct positions, copies, resends, key skew, bounds."""
-    base = records.groupBy("partition").agg(
+    bounds = [
+        F.min("first_broker_time").alias("first_broker_time"),
+        F.max("last_broker_time").alias("last_broker_time"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+    ]
+    # A digest stands for each message, and copies of a position are equal, so each step
+    # aggregates the one before and no partition's or key's rows meet in one task.
+    positions = records.groupBy("partition", "offset", "key", F.sha2("value", 256).alias("digest")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("broker_time").alias("first_broker_time"),
         F.max("broker_time").alias("last_broker_time"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
     )
-    positions = records.select("partition", "offset", "key", "value").dropDuplicates(
-        ["partition", "offset"]
+    messages = positions.withColumns({"min_offset": F.col("offset"), "max_offset": F.col("offset")}).groupBy(
+        "partition", "key", "digest"
+    ).agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("positions"), *bounds)
+    keys = messages.groupBy("partition", "key").agg(
+        F.sum("records").alias("records"),
+        F.sum("positions").alias("positions"),
+        F.sum(F.col("positions") - 1).alias("resent"),
+        *bounds,
     )
-    per_pos = positions.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("positions"), F.count_distinct("key").alias("distinct_keys")
+    out = keys.groupBy("partition").agg(
+        F.sum("records").alias("records"),
+        F.sum("positions").alias("positions"),
+        F.sum("resent").alias("resent"),
+        F.count("key").alias("distinct_keys"),
+        F.max(F.when(F.col("key").isNotNull(), F.col("positions"))).alias("_top"),
+        *bounds,
     )
-    per_key = (
-        positions.filter(F.col("key").isNotNull())
-        .groupBy("partition", "key")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("partition")
-        .agg(F.max("_n").alias("_top"))
-    )
-    resent = (
-        positions.groupBy("partition", "key", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("partition")
-        .agg(F.sum(F.col("_n") - 1).alias("resent"))
-    )
-    out = base.join(per_pos, "partition").join(resent, "partition").join(per_key, "partition", "left")
     return out.select(
         "partition",
         "records",

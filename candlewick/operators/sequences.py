@@ -41,7 +41,9 @@ def next_pairs(
         .select(*keys, "_p", "_n")
     )
 
-    ends = rows.groupBy(*keys, "_b").agg(F.min(point).alias("_first"), F.max(point).alias("_last"))
+    # Without other columns to carry, plain values keep the aggregation hash-based.
+    end = (lambda pick: pick(point)) if carry else (lambda pick: F.struct(pick(order).alias("v")))
+    ends = rows.groupBy(*keys, "_b").agg(end(F.min).alias("_first"), end(F.max).alias("_last"))
     outer_w = Window.partitionBy(*keys).orderBy("_b")
     outer = (
         ends.withColumn("_n", F.lead("_first").over(outer_w))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.operators import candles as K
 from candlewick.operators import feed as FD
 from candlewick.functions import columns as C
 from candlewick.operators import ticks as T
+from candlewick.plans.ticks import publish_candles
 from candlewick.session import new_run_dir
 from candlewick.sources import sinks
 from candlewick.sources.tables import feed_messages, symbols
@@ -43,13 +45,38 @@ def feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_ticks(feed_messages(spark, data_dir), symbols(spark, data_dir))
 
 
-def feed_to_topic(spark: SparkSession, data_dir: str, topic_path: str | None = None, run_id: int = 0) -> DataFrame:
-    """Publish feed ticks as keyed JSON records to a folder; return the ticks written.
+def report_events(spark: SparkSession, data_dir: str, path: str | None = None, run_id: int = 0) -> DataFrame:
+    """Write subscription confirmations, and errors with message and reason, to a table of events."""
+    path = path or f"{new_run_dir(spark, 'feed_events')}/events"
+    return sinks.write_run(FD.feed_events(feed_messages(spark, data_dir)), path, run_id)
+
+
+def feed_to_candles(
+    spark: SparkSession,
+    data_dir: str,
+    serving_path: str | None = None,
+    history_path: str | None = None,
+    events_path: str | None = None,
+    run_id: int = 0,
+) -> DataFrame:
+    """Build candles straight from feed lines and write serving, history and event tables; return the serving table."""
+    root = new_run_dir(spark, "feed_candles")
+    report_events(spark, data_dir, events_path, run_id)
+    ticks = T.clean_ticks(FD.arrived_ticks(feed_messages(spark, data_dir), symbols(spark, data_dir)))
+    good = T.gate_ticks(T.enrich_ticks(T.dedup_ticks(ticks)))
+    return publish_candles(K.candle_table(good), serving_path or f"{root}/serving", history_path or f"{root}/history", run_id)
+
+
+def feed_to_topic(
+    spark: SparkSession, data_dir: str, topic_path: str | None = None, run_id: int = 0, events_path: str | None = None
+) -> DataFrame:
+    """Publish feed ticks as keyed JSON records to a folder, and report events; return the ticks written.
 
     The records (``key``, ``value``) are what a Kafka sink receives; pass a
     Kafka writer through ``sinks.write_records`` to publish to a broker.
     """
     path = topic_path or f"{new_run_dir(spark, 'feed_topic')}/records"
+    report_events(spark, data_dir, events_path, run_id)
     ticks = feed_ticks(spark, data_dir)
     framed = sinks.tick_records_frame(ticks)
     rows = framed.select("msg_id", "key", "value", *[c for c in ticks.columns if c not in ("msg_id", "key")])

@@ -77,6 +77,11 @@ FROM b GROUP BY product_id, ws
 """
 
 
+def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final candles as unbroken series: windows without ticks carry the last price."""
+    return H.fill_gaps(_final(spark, data_dir))
+
+
 def candle_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price range of every final candle, absolute and as a percentage of its average."""
     return S.candle_ranges(_final(spark, data_dir))

@@ -13,6 +13,7 @@ from candlewick import config, schemas
 from candlewick.config import QualityTier, Timeframe
 from candlewick.functions.columns import normalize_symbol
 from candlewick.operators import candles as K
+from candlewick.operators import moves as V
 from candlewick.operators import ticks as T
 from candlewick.session import new_run_dir
 from candlewick.sources import sinks
@@ -97,13 +98,18 @@ def candles_batch(
         root = new_run_dir(spark, "candles_batch")
         serving_path = serving_path or f"{root}/serving"
         history_path = history_path or f"{root}/history"
-    table = candle_replay(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return publish_candles(candle_replay(spark, data_dir), serving_path, history_path, replay_id)
+
+
+def publish_candles(candles: DataFrame, serving_path: str, history_path: str, replay_id: int) -> DataFrame:
+    """Write candles, computed once, to both tables; return the serving table as read back."""
+    table = candles.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_serving(table, serving_path, replay_id)
         sinks.write_history(table, history_path, replay_id)
     finally:
         table.unpersist()
-    return sinks.read_serving(spark, serving_path).select("timeframe", *schemas.CANDLE_COLUMNS)
+    return sinks.read_serving(candles.sparkSession, serving_path).select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, quarantine_path: str | None = None, run_id: int = 0) -> DataFrame:
@@ -134,18 +140,33 @@ def history_backfill(
     """Rebuild final candles of [from_date, to_date] in a history that ``candles_batch`` or a stream also writes.
 
     Every window lies within one day, so ticks of other days are left out before any shuffle.
-    The rebuilt (timeframe, date) partitions of this replay id are replaced, all others stay.
+    The (timeframe, date) partitions of this replay id in the range are replaced, also where no
+    ticks are left; all others stay.
     In a history with streamed versions, pass an id above theirs, as readers take the newest.
     """
     path = history_path or f"{new_run_dir(spark, 'backfill')}/history"
     ticks = clean_ticks(spark, data_dir)
-    written = F.col("batch_id") == replay_id
+    day, dates = F.make_date("year", "month", "day"), F.lit(True)
     if from_date is not None:
         ticks = ticks.filter(F.to_date("event_time") >= F.lit(from_date))
-        written &= F.make_date("year", "month", "day") >= F.lit(from_date)
+        dates &= day >= F.lit(from_date)
     if to_date is not None:
         ticks = ticks.filter(F.to_date("event_time") <= F.lit(to_date))
-        written &= F.make_date("year", "month", "day") <= F.lit(to_date)
+        dates &= day <= F.lit(to_date)
     good = T.gate_ticks(T.enrich_ticks(T.dedup_ticks(ticks)))
-    sinks.write_history(K.candle_table(good, config.TIMEFRAMES), path, replay_id)
-    return spark.read.parquet(path).filter(written).select("timeframe", *schemas.CANDLE_COLUMNS)
+    sinks.replace_history(K.candle_table(good, config.TIMEFRAMES), path, replay_id, dates)
+    rebuilt = spark.read.parquet(path).filter((F.col("batch_id") == replay_id) & dates)
+    return rebuilt.select("timeframe", *schemas.CANDLE_COLUMNS)
+
+
+def daily_range_trend(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
+    """Per product and hour, the last price against its rolling 24-hour open and range."""
+    return V.daily_trend(gated_ticks(spark, data_dir), seconds)
+
+
+def price_move_alerts(
+    spark: SparkSession, data_dir: str, minutes: int = 15, percent: float = 2.0, alert_path: str | None = None, run_id: int = 0
+) -> DataFrame:
+    """Write one alert per sharp price move within minutes; the same run again replaces its alerts."""
+    path = alert_path or f"{new_run_dir(spark, 'alerts')}/alerts"
+    return sinks.write_run(V.move_alerts(candle_replay(spark, data_dir, config.TIMEFRAMES[:1]), minutes, percent), path, run_id)

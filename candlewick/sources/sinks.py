@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas
@@ -35,8 +36,10 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str], fm
 
 def write_run(df: DataFrame, path: str, run_id: int) -> DataFrame:
     """Write the rows of one run and return them as read back; the same run again replaces them."""
-    overwrite_partitions(df.withColumn("run_id", F.lit(run_id)), path, ["run_id"])
-    return df.sparkSession.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    rows = df.withColumn("run_id", F.lit(run_id))
+    overwrite_partitions(rows, path, ["run_id"])
+    written = df.sparkSession.read.schema(rows.schema).parquet(path)  # a run may have no rows to infer it from
+    return written.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def write_serving(candles: DataFrame, path: str, batch_id: int) -> None:
@@ -71,6 +74,28 @@ def write_history(candles: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def replace_history(candles: DataFrame, path: str, batch_id: int, dates: Column) -> None:
+    """Write candles as ``write_history`` does; other ``dates`` of this batch then hold none.
+
+    ``dates`` is a condition on the partition columns. The write itself replaces only
+    partitions that get rows, so those left from an earlier run are replaced by empty ones.
+    """
+    candles = candles.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_history(candles, path, batch_id)
+        keys = list(schemas.HISTORY_PARTITIONS)
+        spark = candles.sparkSession
+        schema = candles.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).schema
+        present = spark.read.schema(schema).parquet(path).where((F.col("batch_id") == batch_id) & dates)
+        left = present.select(keys).distinct().join(candles.select(keys).distinct(), keys, "left_anti")
+        nothing = spark.createDataFrame([], candles.drop(*keys).schema)
+        for row in left.collect():  # at most one per timeframe and day
+            folder = "/".join(f"{key}={row[key]}" for key in keys)
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}/batch_id={int(batch_id)}")
+    finally:
+        candles.unpersist()
+
+
 def write_dated(candles: DataFrame, path: str) -> None:
     """Write final candles partitioned by timeframe and date, replacing those dates."""
     overwrite_partitions(candles, path, schemas.HISTORY_PARTITIONS)

@@ -66,6 +66,19 @@ def test_backfill_into_a_replayed_history(spark, small_dir, scratch):
     assert counts(part) == counts(everything.where("day = 1")) != []
 
 
+def test_backfill_empties_dates_without_ticks(spark, small_dir, scratch):
+    TP.candles_batch(spark, small_dir, f"{scratch}/serving", f"{scratch}/history")
+    records = spark.read.parquet(f"{small_dir}/tick_records.parquet")
+    records.limit(0).write.parquet(f"{scratch}/data/tick_records.parquet")
+    day = date(2026, 7, 1)
+    before = spark.read.parquet(f"{scratch}/history")
+    others = _rows(before.where("day != 1").select("timeframe", "doc_id"))
+    assert before.where("day = 1").count() > 0
+    part = TP.history_backfill(spark, f"{scratch}/data", from_date=day, to_date=day, history_path=f"{scratch}/history")
+    assert part.count() == 0
+    assert _rows(spark.read.parquet(f"{scratch}/history").select("timeframe", "doc_id")) == others != []
+
+
 def test_feed_stream_equals_batch_and_round_trip(spark, small_dir):
     batch = FP.feed_ticks(spark, small_dir)
     stream = SP.stream_feed_to_topic(spark, small_dir)
