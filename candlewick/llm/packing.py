@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.tokens import WordEncoder
+from candlewick.llm.tokens import MEMORY_WORDS, WordEncoder
 from candlewick.sources.tables import read_table
 
 CAPACITY = 4096
@@ -128,7 +128,7 @@ class Packer:
         return batch
 
 
-def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, memory_words: int = MEMORY_WORDS) -> DataFrame:
     """Cut the token ids of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     One row per piece: doc_id, start (ids of the document before it), length, doc_tokens,
@@ -137,13 +137,14 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFram
     packs the documents it reads, so nothing is shuffled, a common length or long text
     burdens no other task, and a task that is run again gives the same sequences, as long
     as its rows come in the same order (as from files). Repeated rows are packed as often
-    as they occur. ``vocabulary`` is the path of the tokenizer's file on the driver.
+    as they occur. ``vocabulary`` is the path of the tokenizer's file on the driver;
+    ``memory_words`` bounds the words whose ids a Python worker remembers.
     """
     with open(vocabulary, "rb") as file:
         memory = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(memory.value)
+        encoder = WordEncoder(memory.value, memory_words)
         packer = Packer(TaskContext.get().partitionId(), capacity)
         end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
         for batch in batches:

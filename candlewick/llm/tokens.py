@@ -12,8 +12,8 @@ import regex
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Signs that Python takes for white space and the tokenizer doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Words kept at a time; beyond it the memory is emptied and filled anew.
-MEMORY_WORDS = 1_500_000
+#: New words after which those not met since the last such point are forgotten.
+MEMORY_WORDS = 750_000
 
 
 class WordEncoder:
@@ -22,22 +22,26 @@ class WordEncoder:
     The tokenizer drops white space and never merges across it, so the ids of a text are
     those of its words in order. ``memory`` holds the vocabulary file's bytes, and gets the
     loaded tokenizer and the words seen. Broadcast it: each Python worker then has one
-    memory for all its tasks.
+    memory for all its tasks. ``memory_words`` bounds it: fewer take less memory and more time.
     """
 
-    def __init__(self, memory: dict):
-        self.memory = memory
+    def __init__(self, memory: dict, memory_words: int = MEMORY_WORDS):
+        self.memory, self.memory_words = memory, memory_words
         self.known: dict[str, bytes] = memory.setdefault("words", {})  # with their punctuation
+        self.earlier: dict[str, bytes] = memory.setdefault("earlier", {})
         self.pieces: dict[str, bytes] = memory.setdefault("pieces", {})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, without special tokens; a null text has none."""
         split = [self._split(text or "") for text in texts]
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
+        if len(self.known) > self.memory_words:
+            self.earlier = self.memory["earlier"] = self.known
+            self.known = self.memory["words"] = {}
             self.pieces.clear()
-        known = self.known
-        fresh = list({word for words in split for word in words if word not in known})
+        known, earlier = self.known, self.earlier
+        missing = {word for words in split for word in words if word not in known}
+        known.update((word, earlier[word]) for word in missing if word in earlier)
+        fresh = [word for word in missing if word not in earlier]
         if fresh:
             known.update(zip(fresh, self._ids(fresh), strict=True))
         return [b"".join(map(known.__getitem__, words)) for words in split]
