@@ -15,6 +15,8 @@ from candlewick.sources.tables import read_table
 
 #: Less than this share of n-grams known to any language marks a text as no language at all.
 MIN_LANGUAGE_SCORE = 0.2
+#: Words remembered while packing: fewer than by default, as workers still hold memory of earlier stages.
+PACKING_WORDS = 250_000
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents in sequences for training."""
-    return packing.pack(docs, packing.vocabulary_file())
+    return packing.pack(docs, packing.vocabulary_file(), memory_words=PACKING_WORDS)
 
 
 STAGES = [
