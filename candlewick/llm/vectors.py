@@ -1,4 +1,4 @@
-"""Near-duplicate vectors through robust-pruned neighbour graphs on overlapping shards."""
+"""Near-duplicate vectors, compared in blocks on overlapping shards."""
 
 from __future__ import annotations
 
@@ -12,82 +12,14 @@ from candlewick.llm.storage import stored
 from candlewick.sources.tables import read_table
 
 MIN_COSINE = 0.9
-#: Distinct vectors for each shard's centre; every vector lies in the shards of its nearest centres.
-SHARD_VECTORS, OVERLAP = 1_000, 2
+#: Distinct vectors for each drawn centre. Of centres with this cosine or more, only one stays: a dense group is one shard.
+SHARD_VECTORS, SAME_CENTRE = 1_000, 0.8
 #: Most centres, so that what the driver sends out stays bounded. Beyond it, shards grow.
 MAX_CENTRES = 8_192
-#: Candidates and kept neighbours of a node, and how much nearer a kept one must be to prune another.
-CANDIDATES, DEGREE, ALPHA = 64, 24, 1.2
-#: Entries that the greedy search keeps for each query.
-BEAM = 16
-#: The search goes on through nodes within this much of the least cosine.
-RANGE_SLACK = 0.1
-
-
-def pruned_graph(x: np.ndarray) -> np.ndarray:
-    """Up to ``DEGREE`` neighbours of each unit vector, as row numbers; a node's own number fills gaps.
-
-    Of the nearest candidates, the closest is kept and those much closer to it than to the
-    node are dropped, again and again. What stays points in different directions, so that a
-    greedy walk can cross the graph. Each node also points at one chosen by its number, which
-    keeps far clusters joined.
-    """
-    n, k = len(x), min(CANDIDATES, len(x) - 1)
-    graph = np.repeat(np.arange(n)[:, None], DEGREE + 1, 1)
-    for start in range(0, n, 1024):
-        rows = np.arange(start, min(start + 1024, n))
-        near = x[rows] @ x.T
-        near[np.arange(len(rows)), rows] = -2
-        candidates = np.argpartition(-near, k - 1, 1)[:, :k]
-        distance = 2 - 2 * np.take_along_axis(near, candidates, 1)
-        for slot in range(DEGREE):
-            best = distance.argmin(1)
-            open_ = np.isfinite(distance[np.arange(len(rows)), best])
-            chosen = candidates[np.arange(len(rows)), best]
-            graph[rows[open_], slot] = chosen[open_]
-            between = 2 - 2 * np.einsum("rkd,rd->rk", x[candidates], x[chosen])
-            distance[ALPHA * between <= distance] = np.inf
-            distance[np.arange(len(rows)), best] = np.inf
-    graph[:, DEGREE] = np.random.default_rng(n).permutation(n)
-    return graph
-
-
-def range_search(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, other) of rows with a cosine of ``least`` or more, found by walking the graph.
-
-    Every row is a query. From the medoid and from the query's own node, each walk opens the best nodes of its beam until
-    none is left, then all nodes within ``RANGE_SLACK`` of the range, and their neighbours.
-    """
-    n, found = len(x), []
-    back = np.argsort(graph.ravel(), kind="stable")  # links are walked both ways
-    ends = np.searchsorted(graph.ravel()[back], np.arange(n + 1))
-    medoid = int((x @ x.mean(0)).argmax())
-    for start in range(0, n, 512):
-        query = np.arange(start, min(start + 512, n))
-        cosine = np.full((len(query), n), -2.0)
-        opened = np.zeros((len(query), n), bool)
-        cosine[:, medoid] = x[query] @ x[medoid]
-        cosine[np.arange(len(query)), query] = 1
-        row, node = np.tile(np.arange(len(query)), 2), np.r_[np.full(len(query), medoid), query]
-        while len(row):
-            opened[row, node] = True
-            ahead = graph[node]
-            counts = ends[node + 1] - ends[node]
-            at = np.repeat(ends[node], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            rows = np.r_[np.repeat(row, graph.shape[1]), np.repeat(row, counts)]
-            nodes = np.r_[ahead.ravel(), back[at] // graph.shape[1]]
-            fresh = cosine[rows, nodes] == -2
-            rows, nodes = np.divmod(np.unique(rows[fresh] * n + nodes[fresh]), n)
-            for a in range(0, len(rows), 100_000):
-                r, c = rows[a : a + 100_000], nodes[a : a + 100_000]
-                cosine[r, c] = np.einsum("ij,ij->i", x[query[r]], x[c])
-            beam = np.partition(cosine, max(n - BEAM, 0), 1)[:, max(n - BEAM, 0)]
-            reach = np.minimum(np.maximum(beam, -1), least - RANGE_SLACK)
-            row, node = np.nonzero((cosine >= reach[:, None]) & ~opened)
-        rows, nodes = np.nonzero(cosine >= least)
-        other = query[rows] != nodes
-        found.append((query[rows[other]], nodes[other]))
-    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
+#: How many standard deviations off its nearest centre, seen from a linked one, a vector may lie and still meet it.
+DEVIATIONS = 3.0
+#: Vectors in a block. A larger shard is compared block by block, each pair of blocks in a task of its own.
+BLOCK_VECTORS = 8_192
 
 
 def _groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -103,21 +35,79 @@ def _groups(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         low = new
 
 
-def _link_shard(least: float):
-    def run(shard: pd.DataFrame) -> pd.DataFrame:
-        """Each vector's links and group in this shard. A pair that shares several shards counts in the first."""
-        shard = shard.sort_values("node", ignore_index=True)
-        x = np.stack(shard["unit"].to_numpy()).astype(float)
-        here, shards = int(shard["shard"].iloc[0]), np.stack(shard["shards"].to_numpy())
-        links, low = np.zeros(len(x), np.int64), np.arange(len(x))
-        if len(x) > 1:
-            a, b = range_search(x, pruned_graph(x), least)
-            low = _groups(a, b, len(x))
-            earlier = np.zeros(len(a), bool)
-            for k in range(shards.shape[1]):
-                earlier |= (shards[a, k] < here) & (shards[b] == shards[a, k][:, None]).any(1)
-            np.add.at(links, a[~earlier], shard["copies"].to_numpy()[b[~earlier]])
-        return pd.DataFrame({"node": shard["node"], "links": links, "low": shard["node"].to_numpy()[low]})
+def spread_centres(drawn: np.ndarray) -> np.ndarray:
+    """Those of the unit vectors ``drawn`` that aren't close to an earlier one kept."""
+    kept = np.zeros_like(drawn)
+    n = 0
+    for unit in drawn:
+        if n == 0 or (kept[:n] @ unit).max() < SAME_CENTRE:
+            kept[n] = unit
+            n += 1
+    return kept[:n]
+
+
+def reached(x: np.ndarray, centres: np.ndarray, least: float) -> list[np.ndarray]:
+    """The centres in whose shards each unit vector lies, as rising row numbers.
+
+    The middle of two linked vectors has a nearest centre, and both must lie in its shard. Each is
+    at most half their distance from the middle. In one given direction, such as that between two
+    centres, it is off by that half over the root of the dimension, as a standard deviation.
+    """
+    share = min(1.0, DEVIATIONS / np.sqrt(x.shape[1]))
+    off = share * np.sqrt(max(0.0, 2 - 2 * least)) / 2
+    out = []
+    for start in range(0, len(x), 256):
+        near = x[start : start + 256] @ centres.T
+        best = near.argmax(1)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * centres[best] @ centres.T))
+        inside = near.max(1)[:, None] - near <= off * apart
+        inside[np.arange(len(best)), best] = True
+        out += [np.flatnonzero(row) for row in inside]
+    return out
+
+
+def _met_before(shards: list[np.ndarray], others: list[np.ndarray], here: int) -> np.ndarray:
+    """Which pairs of the two lists of vectors also share a shard before ``here``."""
+    sides = []
+    for side in (shards, others):
+        row, shard = np.repeat(np.arange(len(side)), [len(x) for x in side]), np.concatenate(side)
+        sides.append((row[shard < here], shard[shard < here]))
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    flags = []
+    for side, (row, shard) in zip((shards, others), sides, strict=True):
+        both = np.isin(shard, common)
+        flags.append(np.zeros((len(side), len(common)), np.float32))
+        flags[-1][row[both], np.searchsorted(common, shard[both])] = 1
+    return flags[0] @ flags[1].T > 0
+
+
+def _link_blocks(least: float):
+    def run(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        """Each vector's links and group in a pair of blocks. Vectors that share several shards count in the first."""
+        here, one, two = key
+        pair = pair.sort_values("node", ignore_index=True)
+        x = np.stack(pair["v"].to_numpy()).astype(float) / pair["norm"].to_numpy()[:, None]
+        block, copies, shards = pair["block"].to_numpy(), pair["copies"].to_numpy(float), pair["shards"].to_numpy()
+        several = np.array([s[0] < here for s in shards])
+        left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
+        links, low = np.zeros(len(x)), np.arange(len(x))
+        other = x[right]
+        for start in range(0, len(left), 256):
+            rows = left[start : start + 256]
+            near = x[rows] @ other.T >= least
+            if one == two:
+                near[np.arange(len(rows)), np.arange(start, start + len(rows))] = False
+            a, b = np.nonzero(near & (low[rows][:, None] != low[right]))
+            if len(a):
+                low = _groups(low[rows[a]], low[right[b]], len(x))[low]
+            a = np.flatnonzero(near.any(1) & several[rows])
+            b = np.flatnonzero(near[a].any(0) & several[right])
+            if len(a) and len(b):
+                near[np.ix_(a, b)] &= ~_met_before(list(shards[rows[a]]), list(shards[right[b]]), here)
+            links[rows] += near @ copies[right]
+            if one != two:
+                links[right] += copies[rows] @ near
+        return pd.DataFrame({"node": pair["node"], "links": links.astype(np.int64), "low": pair["node"].to_numpy()[low]})
 
     return run
 
@@ -130,43 +120,50 @@ def link_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     marks that one. A vector that is null, empty or zero, or has a null or non-finite value,
     links with nothing; so do vectors of different lengths with each other.
 
-    Equal vectors are one node with a count, so a very common vector costs one row. Centres
-    are drawn from the nodes by hash, which gives dense regions more of them.
+    Equal vectors are one node with a count, so a very common vector costs one row. All vectors
+    of a shard are compared with each other. Work grows with the square of a dense group,
+    as its links do, but is dealt out in blocks of bounded size.
     """
     value = F.col("embedding").cast("array<double>")
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    rows = vectors.select(F.col("vec_id").cast("long"), value.alias("v")).withColumn("norm", norm)
-    usable = F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False))
-    unit = F.when(usable, F.transform("v", lambda x: x / F.col("norm")))
-    rows = stored(rows.select("vec_id", unit.alias("unit"), F.xxhash64("v").alias("hash"), F.xxhash64("v", F.lit(1)).alias("check")), "vectors")
-    nodes = rows.where("unit IS NOT NULL").groupBy("hash", "check").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
+    norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda s, x: s + x * x))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("v"), norm.alias("norm"), F.xxhash64(value).alias("hash"), F.xxhash64(value, F.lit(1)).alias("check"))
+    rows = rows.withColumn("usable", F.coalesce((F.col("norm") > 0) & (F.col("norm") < float("inf")), F.lit(False)))
+    nodes = rows.where("usable").groupBy("hash", "check").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("v").alias("v"), F.first("norm").alias("norm"))
     nodes = stored(nodes, "nodes")
 
     total = nodes.count()
     wanted = min(MAX_CENTRES, total // SHARD_VECTORS + 1)
     chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) <= int(1_000_000 * wanted / max(total, 1))).orderBy("node").limit(MAX_CENTRES)
-    centres: dict[int, np.ndarray] = {}
-    for unit in chosen.toPandas()["unit"]:
-        centres.setdefault(len(unit), []).append(unit)
-    centres = {size: np.array(x) for size, x in centres.items()}
+    drawn: dict[int, list[np.ndarray]] = {}
+    for v, size in chosen.select("v", "norm").toPandas().itertuples(index=False):
+        drawn.setdefault(len(v), []).append(np.asarray(v, float) / size)
+    centres = {size: spread_centres(np.array(x)) for size, x in drawn.items()}
 
     def place(batches):
         for batch in batches:
-            shards = []
-            for unit in batch["unit"]:
-                own = centres.get(len(unit), np.zeros((0, len(unit))))
-                nearest = np.argsort(-(own @ unit), kind="stable")[:OVERLAP] if len(own) else np.zeros(1, int)
-                code = np.sort(len(unit) * MAX_CENTRES + nearest)
-                shards.append(np.pad(code, (0, OVERLAP - len(code)), mode="edge"))
-            yield batch.assign(shards=shards)
-
-    placed = nodes.select("node", "copies", "unit").mapInPandas(place, "node long, copies long, unit array<double>, shards array<long>")
-    members = placed.withColumn("shard", F.explode(F.array_distinct("shards")))
-    linked = stored(members.groupBy("shard").applyInPandas(_link_shard(least), "node long, links long, low long"), "linked")
+            shards = np.empty(len(batch), object)
+            sizes = batch["v"].map(len).to_numpy()
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                own = [np.zeros(1, int)] * len(at)
+                if size in centres:
+                    own = reached(np.stack(batch["v"].to_numpy()[at]).astype(float) / batch["norm"].to_numpy()[at, None], centres[size], least)
+                for i, codes in zip(at, own, strict=True):
+                    shards[i] = size * MAX_CENTRES + codes
+            yield pd.DataFrame({"node": batch["node"], "copies": batch["copies"], "v": batch["v"], "norm": batch["norm"], "shards": shards})
+
+    kind = nodes.schema["v"].dataType.simpleString()
+    placed = nodes.select("node", "copies", "v", "norm").mapInPandas(place, f"node long, copies long, v {kind}, norm double, shards array<long>")
+    sizes = stored(placed.select(F.explode("shards").alias("shard")).groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")), "shard-sizes")
+    members = placed.withColumn("shard", F.explode("shards")).join(F.broadcast(sizes), "shard")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), "blocks"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = members.withColumn("met", met).withColumns({"one": F.least("block", "met"), "two": F.greatest("block", "met")}).drop("blocks", "met")
+    linked = stored(members.groupBy("shard", "one", "two").applyInPandas(_link_blocks(least), "node long, links long, low long"), "linked")
     groups = connected_components(linked.select(F.col("node").alias("a"), F.col("low").alias("b")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     ends = nodes.select("hash", "check", "node", "copies").join(counts, "node").join(groups, "node", "left")
-    joined = rows.select("vec_id", "hash", "check", F.col("unit").isNotNull().alias("usable")).join(ends, ["hash", "check"], "left")
+    joined = rows.select("vec_id", "hash", "check", "usable").join(ends, ["hash", "check"], "left")
     component = F.when(F.col("usable"), F.coalesce("component", "node")).otherwise(F.col("vec_id"))
     n_links = F.when(F.col("usable"), F.col("links") + F.col("copies") - 1).otherwise(0)
     return joined.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
