@@ -1,4 +1,4 @@
-"""Near-duplicate documents by ProbMinHash over weighted five-word shingles."""
+"""Near-duplicate documents by ProbMinHash over distinct five-word shingles."""
 
 from __future__ import annotations
 
@@ -38,31 +38,29 @@ def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(owner: np.ndarray, value: np.ndarray, texts: int) -> np.ndarray:
-    """A row of ``SLOTS`` shingle hashes per text; two texts agree in a slot with their probability Jaccard.
+    """A row of ``SLOTS`` shingle hashes per text; two texts agree in a slot with the share of distinct shingles they have in common.
 
-    Each distinct shingle arrives again and again at random slots, as a Poisson process whose
-    rate is its count. A slot keeps its first arrival. A shingle drops out once it arrives
+    Each distinct shingle arrives again and again at random slots, as a Poisson process of
+    one rate for all, however often the text repeats it. A slot keeps its first arrival. A shingle drops out once it arrives
     after every slot of its text is filled by an earlier one.
     """
     order = np.lexsort((value, owner))
     owner, value = owner[order], value[order]
     new = np.r_[True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])][: len(owner)]
-    at = np.flatnonzero(new)
-    weight = np.diff(np.r_[at, len(owner)]).astype(float)
-    owner, value = owner[at], value[at]
+    owner, value = owner[new], value[new]
     first = np.full(texts * SLOTS, np.inf)
     winner = np.zeros(texts * SLOTS, np.uint64)
     time, turn = np.zeros(len(owner)), 0
     while len(owner):
         turn += 1
         random = mix(value + np.uint64(turn * 0xD1342543DE82EF95 % 2**64))
-        time = time - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weight
+        time = time - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
         slot = owner * SLOTS + (random & np.uint64(SLOTS - 1)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
         winner[slot[won]] = value[won]
         going = time < first.reshape(texts, SLOTS).max(1)[owner]
-        owner, value, weight, time = owner[going], value[going], weight[going], time[going]
+        owner, value, time = owner[going], value[going], time[going]
     return winner.reshape(texts, SLOTS)
 
 
