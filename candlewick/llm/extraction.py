@@ -40,8 +40,10 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>?|<\?[^>]*>?|<(/?)([a-zA-Z][^\s/>]
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDING = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 MIN_CHARS = 25
-#: A sibling of the best container joins it from this share of its score.
+#: An article beside the best one joins it from this share of its score.
 SIBLING_SHARE = 0.2
+#: On a page without an article element, what stands beside the best container joins it if less than this share is links.
+MAX_LINKS = 0.5
 
 
 class Node:
@@ -121,12 +123,29 @@ def parse(page: str) -> list[tuple[str, Node]]:
     return blocks
 
 
+def _beside(best: Node, blocks: list[tuple[str, Node]]) -> set[Node]:
+    """The elements with the same parent as ``best`` whose text isn't mostly links."""
+    chars: dict[Node, int] = {}
+    links: dict[Node, int] = {}
+    seen = set()
+    for text, node in blocks:
+        top = node
+        while top.parent and top.parent is not best.parent:
+            top = top.parent
+        if top.parent:
+            chars[top] = chars.get(top, 0) + len(text)
+            links[top] = links.get(top, 0) + (0 if node in seen else node.link_chars)
+            seen.add(node)
+    return {x for x in chars if links[x] < MAX_LINKS * chars[x]}
+
+
 def main_text(page: str | None) -> str:
     """The text of a page's article, its blocks joined by line ends; empty if there is none.
 
     Each block gives its container points for its length and commas and half of them to the
-    container around it. Links lower a container's points. The best container is kept, with
-    those siblings that hold text of the same kind.
+    container around it. Links lower a container's points. The best container is kept. If it is
+    an article, so are articles beside it with enough points; if not, so is all beside it that
+    isn't mostly links, such as a headline or a short last section.
     """
     blocks = parse(page or "")
     if not blocks:
@@ -155,7 +174,12 @@ def main_text(page: str | None) -> str:
     while named and named.tag not in ("article", "main"):
         named = named.parent
     best = named or best
-    kept = {best} | {c for c in containers if c.parent is best.parent and c.tag == best.tag and value[c] >= SIBLING_SHARE * value.get(best, 0)}
+    if named:
+        kept = {best} | {c for c in containers if c.parent is best.parent and c.tag == best.tag and value[c] >= SIBLING_SHARE * value.get(best, 0)}
+    else:
+        while best.parent and best.parent.chars == best.chars:  # an element around nothing else
+            best = best.parent
+        kept = {best} | _beside(best, blocks)
 
     def inside(node: Node | None) -> bool:
         while node and node not in kept:

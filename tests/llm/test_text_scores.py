@@ -82,3 +82,10 @@ def test_page_text():
     assert extraction.main_text(PAGE) == "Fish & chips\nFirst paragraph, with a comma, and more.\nSecond one is open, and long enough.\nPoint"
     assert extraction.main_text("<div><p>Only text, without an article around it at all.</p></div><footer>x</footer>") == "Only text, without an article around it at all."
     assert [extraction.main_text(x) for x in (None, "", "<p", "<script>x")] == ["", "", "", ""]
+
+
+def test_page_text_beside_the_best_container():
+    body = "A long paragraph, with commas, and with more than enough words to be the text of this page. " * 5
+    menu = "<ul><li><a href=/a>First other page</a><li><a href=/b>Second other page</a></ul>"
+    page = f"<div><h1>Title</h1>{menu}<div><p>{body}</p><p>{body}</p></div><p>One more remark.</p><div>Short end</div></div>"
+    assert extraction.main_text(page).split("\n") == ["Title", body.strip(), body.strip(), "One more remark.", "Short end"]
