@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.tokens import MEMORY_WORDS, WordEncoder
+from candlewick.llm.tokens import MEMORY_WORDS, LowerCaseEncoder
 from candlewick.sources.tables import read_table
 
 CAPACITY = 4096
@@ -144,14 +144,14 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, memory_word
         memory = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(memory.value, memory_words)
+        encoder = LowerCaseEncoder.of_worker(memory.value, memory_words)
         packer = Packer(TaskContext.get().partitionId(), capacity)
         end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
-                    packer.add(doc_id, ids + end)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    packer.add(doc_id, encoder.encode(text) + end)
                 if packer.tokens >= POOL_TOKENS:
                     packer.fill(last=False)
                 if packer.rows:

@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as numpy arrays: bytes, word hashes and sums per text.
 
-A batch is cut into blocks of a few megabytes, so memory stays bounded whatever
+A batch is cut into blocks of about a megabyte, so memory stays bounded whatever
 the batch size; a longer text forms a block of its own and is never cut.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 IS_UPPER = np.zeros(256, bool)
 IS_UPPER[ord("A") : ord("Z") + 1] = True

@@ -5,61 +5,106 @@ from __future__ import annotations
 import os
 import unicodedata
 from array import array
+from collections.abc import Callable
 
 import regex
 
-#: The tokenizer's own split of lower-case text: contractions, letters, single digits, other signs.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-#: Signs that Python takes for white space and the tokenizer doesn't.
+#: How the tokenizers split texts: lower-case text without its white space, and any text with its spaces.
+LOWER_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+SPACED_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Signs that Python takes for white space and the tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: New words after which those not met since the last such point are forgotten.
 MEMORY_WORDS = 750_000
+#: Byte-level vocabularies write a byte that can't be printed as a letter from U+0100 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _PRINTED)}
 
 
-class WordEncoder:
-    """Encodes texts with a word-level BPE file as little-endian unsigned 32-bit ids.
+class Remembered(dict):
+    """Values that ``make`` gives when a key is first asked for; of ``size`` new keys, those not asked for again are forgotten."""
 
-    The tokenizer drops white space and never merges across it, so the ids of a text are
-    those of its words in order. ``memory`` holds the vocabulary file's bytes, and gets the
-    loaded tokenizer and the words seen. Broadcast it: each Python worker then has one
-    memory for all its tasks. ``memory_words`` bounds it: fewer take less memory and more time.
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.make, self.size, self.earlier = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.size:
+            self.earlier = self.copy()
+            self.clear()
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+
+class Encoder:
+    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
+
+    ``vocabulary`` holds the bytes of the tokenizer's file, ``memory_words`` bounds the
+    words whose ids are remembered: fewer take less memory and more time.
     """
 
-    def __init__(self, memory: dict, memory_words: int = MEMORY_WORDS):
-        self.memory, self.memory_words = memory, memory_words
-        self.known: dict[str, bytes] = memory.setdefault("words", {})  # with their punctuation
-        self.earlier: dict[str, bytes] = memory.setdefault("earlier", {})
-        self.pieces: dict[str, bytes] = memory.setdefault("pieces", {})
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, without special tokens; a null text has none."""
-        split = [self._split(text or "") for text in texts]
-        if len(self.known) > self.memory_words:
-            self.earlier = self.memory["earlier"] = self.known
-            self.known = self.memory["words"] = {}
-            self.pieces.clear()
-        known, earlier = self.known, self.earlier
-        missing = {word for words in split for word in words if word not in known}
-        known.update((word, earlier[word]) for word in missing if word in earlier)
-        fresh = [word for word in missing if word not in earlier]
-        if fresh:
-            known.update(zip(fresh, self._ids(fresh), strict=True))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        return [text] if any(x in text for x in SEPARATORS) else text.split()
-
-    def _ids(self, words: list[str]) -> list[bytes]:
+    def __init__(self, vocabulary: bytes, memory_words: int = MEMORY_WORDS):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        self.model = self.tokenizer.model
+        self.words = Remembered(self._word, memory_words)
+        self.pieces = Remembered(self._piece, memory_words)
+
+    @classmethod
+    def of_worker(cls, memory: dict, memory_words: int = MEMORY_WORDS) -> Encoder:
+        """The encoder kept in ``memory``. Broadcast a dict with the ``vocabulary``: each Python worker then has one for all its tasks."""
+        if "encoder" not in memory:
+            memory["encoder"] = cls(memory["vocabulary"], memory_words)
+        return memory["encoder"]
+
+    def _piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        raise NotImplementedError
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text; a null text has none."""
+        raise NotImplementedError
+
+
+class LowerCaseEncoder(Encoder):
+    """For vocabularies of lower-case words: white space is dropped and never merged across."""
+
+    def _word(self, word: str) -> bytes:
         # A final sigma is lowered like any other, as the tokenizer does.
-        split = [PIECES.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()) for word in words]
-        fresh = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
-        if "tokenizer" not in self.memory:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            self.memory["tokenizer"] = Tokenizer.from_buffer(self.memory["vocabulary"])
-            self.memory["tokenizer"].encode_special_tokens = True
-        for piece, found in zip(fresh, self.memory["tokenizer"].encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.pieces[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        return b"".join(map(self.pieces.__getitem__, LOWER_PIECES.findall(plain)))
+
+    def encode(self, text: str | None) -> bytes:
+        text = text or ""
+        if any(x in text for x in SEPARATORS):
+            return self._word(text)
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+class SpacedEncoder(Encoder):
+    """For byte-level vocabularies, in which a word's piece begins with the space before it."""
+
+    class OpenEnd(Exception):
+        """A word ends in white space, so how it splits depends on what follows."""
+
+    def _word(self, word: str) -> bytes:
+        if word[-1:].isspace():
+            raise self.OpenEnd
+        return b"".join(map(self.pieces.__getitem__, SPACED_PIECES.findall(word)))
+
+    def encode(self, text: str | None) -> bytes:
+        text, mark = text or "", SEPARATORS[0]
+        try:
+            if mark in text:
+                raise self.OpenEnd
+            return b"".join(map(self.words.__getitem__, text.replace(" ", mark + " ").split(mark)))
+        except self.OpenEnd:
+            return b"".join(map(self.pieces.__getitem__, SPACED_PIECES.findall(text)))

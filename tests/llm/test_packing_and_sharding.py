@@ -9,7 +9,7 @@ import pytest
 
 from candlewick.llm.packing import fullest, pack, vocabulary_file
 from candlewick.llm.sharding import assign_shards, cuts
-from candlewick.llm.tokens import WordEncoder
+from candlewick.llm.tokens import LowerCaseEncoder
 
 
 def test_fullest_equals_brute_force():
@@ -44,10 +44,10 @@ def test_forgotten_words_are_encoded_again(words):
     from tokenizers import Tokenizer
 
     with open(vocabulary_file(), "rb") as file:
-        encoder = WordEncoder({"vocabulary": file.read()}, memory_words=5)
+        encoder = LowerCaseEncoder(file.read(), memory_words=5)
     tokenizer = Tokenizer.from_file(vocabulary_file())
     for text in [words(4), words(9, 1), words(4), "", words(9, 2), words(9, 1), words(4)]:
-        assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_pack_empty_table(spark):
