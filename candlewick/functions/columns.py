@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from candlewick import config
 from candlewick.config import QualityTier
@@ -28,16 +27,13 @@ def safe_double(c: ColumnOrName, default: float = 0.0) -> Column:
 
     A number with a type letter, such as ``1.5d``, is unreadable, although Spark casts it.
     """
-    typed = _col(c).cast("string").rlike(r"[0-9.][dDfF]\s*$")
-    return F.coalesce(F.when(~typed, _col(c).try_cast("double")), F.lit(default))
-
+    return F.coalesce(readable_double(c), F.lit(default))
 
-def one_json_object(text: Column, schema: StructType) -> Column:
-    """The JSON objects that ``text`` holds, as an array; text that is one object gives one element.
 
-    Within brackets, text after the object makes the whole unreadable instead of being ignored.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
+def readable_double(c: ColumnOrName) -> Column:
+    """Text or a number as double, null where ``safe_double`` falls back to its default."""
+    typed = _col(c).cast("string").rlike(r"[0-9.][dDfF]\s*$")
+    return F.when(~typed, _col(c).try_cast("double"))
 
 
 def normalize_symbol(c: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas
 from candlewick.functions import columns as C
+from candlewick.operators.records import with_json_object
 
 ROUTED_TYPES: tuple[str, ...] = ("ticker", "subscriptions", "error")
 # Tick fields and the feed fields they come from.
@@ -28,9 +29,7 @@ TICK_FIELD_SOURCES: tuple[tuple[str, str], ...] = (
 
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Each line read as one JSON object with every field as text, under ``m``."""
-    found = C.one_json_object(F.col("line"), schemas.FEED_MESSAGE_SCHEMA)
-    staged = messages.select("*", F.inline(F.array(F.struct(found.alias("_a")))))  # parsed once
-    return staged.withColumn("m", F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))).drop("_a")
+    return with_json_object(messages, "line", schemas.FEED_MESSAGE_SCHEMA, "m")
 
 
 def route() -> Column:
@@ -83,9 +82,7 @@ def error_summary(routed: DataFrame) -> DataFrame:
 def subscriptions(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per connection, the products confirmed on the ticker channel, against the product list."""
     subs = (
-        messages.select(
-            "conn_id", "received_at", F.from_json("line", schemas.SUBSCRIPTIONS_SCHEMA).alias("s")
-        )
+        with_json_object(messages, "line", schemas.SUBSCRIPTIONS_SCHEMA, "s")
         .filter(F.col("s.type") == F.lit("subscriptions"))
         .select("conn_id", "received_at", F.explode("s.channels").alias("ch"))
         .filter(F.col("ch.name") == F.lit("ticker"))
@@ -124,7 +121,7 @@ def _ticker_fields(parsed: DataFrame) -> DataFrame:
 def _defaulted() -> Column:
     any_default = F.lit(False)
     for _, src in TICK_FIELD_SOURCES:
-        any_default = any_default | F.col("m." + src).try_cast("double").isNull()
+        any_default = any_default | C.readable_double("m." + src).isNull()
     return any_default
 
 

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from candlewick import config, schemas
 from candlewick.config import QualityTier
 from candlewick.functions import columns as C
+from candlewick.operators.records import is_string, with_json_object
 
 # Reasons a record is rejected, in the order they are tested.
 REJECT_REASONS: tuple[str, ...] = (
@@ -34,54 +36,35 @@ REJECT_REASONS: tuple[str, ...] = (
 )
 
 
+# A number as JSON writes it, and nothing else.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
 def decode_text(value: str | Column = "value") -> Column:
     """Record bytes as UTF-8 text."""
     c = F.col(value) if isinstance(value, str) else value
     return c.cast("string")
 
 
-def _quoted_field(text: Column, field: str) -> Column:
-    """True when the JSON text holds ``field`` as a quoted string."""
-    return text.rlike(r'"' + field + r'"\s*:\s*"')
-
-
-def with_tick_fields(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
-    """``keep`` plus the nine tick fields of the JSON object in ``text``.
-
-    The text is parsed once into a struct, produced by a one-row ``inline``
-    generator, and the fields are read from it. The generator is a barrier
-    the optimizer does not push later filters through: a filter pushed below
-    the parse would inline it once per field it tests.
+def _tick_fields() -> list[Column]:
+    """The nine tick fields of ``_tick``, the object read from ``_text``.
 
-    A wrong JSON type gives null in that field only: a quoted number, and
-    also a quoted ``"NaN"`` or ``"Infinity"``, which Spark's JSON reader would
-    otherwise turn into a number. Text that is not a JSON object gives nulls.
+    A wrong JSON type gives null in that field only: a quoted number, and also a quoted
+    ``"NaN"`` or ``"Infinity"``, which Spark's JSON reader would otherwise turn into a number.
     """
-    staged = df.select(
-        *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    text.alias("_text"),
-                    C.one_json_object(text, schemas.WIRE_TICK_SCHEMA).alias("_a"),
-                )
-            )
-        ),
-    )
-    out = [F.col(n) for n in staged.columns if n not in ("_text", "_a")]
-    tick = F.when(F.size("_a") == 1, F.get("_a", F.lit(0)))
-    product = F.when(_quoted_field(F.col("_text"), "product_id"), tick["product_id"])
-    out.append(product.alias("product_id"))
+    fields = [F.when(is_string("_text", "product_id"), F.col("_tick.product_id")).alias("product_id")]
     for name in schemas.PRICE_FIELDS:
-        v = tick[name]
+        v = F.col(f"_tick.{name}")
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-        out.append(
-            F.when(special & _quoted_field(F.col("_text"), name), F.lit(None).cast("double"))
-            .otherwise(v)
-            .alias(name)
-        )
-    out.append(C.iso_instant(tick["event_time"]).alias("event_time"))
-    return staged.select(*out)
+        fields.append(F.when(~special | ~is_string("_text", name), v).alias(name))
+    return [*fields, C.iso_instant("_tick.event_time").alias("event_time")]
+
+
+def with_tick_fields(df: DataFrame, text: Column, keep: list[str | Column]) -> DataFrame:
+    """``keep`` plus the nine tick fields of the JSON object in ``text``; other text gives nulls."""
+    rows = df.select(*keep, text.alias("_text"))
+    read = with_json_object(rows, "_text", schemas.WIRE_TICK_SCHEMA, "_tick")
+    return read.select(*rows.drop("_text").columns, *_tick_fields())
 
 
 def parse_tick_records(records: DataFrame) -> DataFrame:
@@ -120,29 +103,13 @@ def clean_ticks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text is one JSON object (syntax only; field types do not matter)."""
-    c = F.col(text) if isinstance(text, str) else text
-    probe = F.from_json(
-        c,
-        "__object_probe string, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return F.coalesce(probe.isNotNull() & probe["_corrupt_record"].isNull(), F.lit(False))
-
-
 def reject_reason() -> Column:
     """First failing test of a parsed record, or null when it is clean.
 
-    Expects ``raw_value`` (decoded text) next to the parsed fields.
+    Expects ``is_object``, whether the record is a JSON object, next to the parsed fields.
     """
-    nine = [F.col(c) for c in ("product_id", *schemas.PRICE_FIELDS, "event_time")]
-    any_field = F.lit(False)
-    for c in nine:
-        any_field = any_field | c.isNotNull()
-    unparsable = F.when(any_field, F.lit(False)).otherwise(~is_json_object("raw_value"))
     checks = [
-        (unparsable, "unparsable"),
+        (~F.col("is_object"), "unparsable"),
         (F.col("product_id").isNull(), "missing_product"),
         (F.col("price").isNull(), "missing_price"),
         (F.col("bid").isNull(), "missing_bid"),
@@ -231,13 +198,22 @@ def quarantine(records: DataFrame) -> DataFrame:
 
     Invalid UTF-8 bytes in the raw text are replaced.
     """
-    parsed = with_tick_fields(
-        records,
-        decode_text("value"),
-        ["partition", "offset", "broker_time", F.make_valid_utf8(decode_text("value")).alias("raw_value")],
-    )
-    return (
-        parsed.withColumn("reason", reject_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", "broker_time", "raw_value", "reason", "product_id")
-    )
+    rows = records.select("partition", "offset", "broker_time", decode_text("value").alias("_text"))
+    read = with_json_object(rows, "_text", schemas.WIRE_TICK_SCHEMA, "_tick")
+    fields = read.select("partition", "offset", "broker_time", "_text", F.col("_tick").isNotNull().alias("is_object"), *_tick_fields())
+    rejects = fields.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
+    return rejects.select("partition", "offset", "broker_time", F.make_valid_utf8("_text").alias("raw_value"), "reason", "product_id")
+
+
+def repaired_ticks(rejects: DataFrame) -> DataFrame:
+    """The rejected records that are clean once numbers sent as text are read as numbers, in the columns of ``clean_ticks``.
+
+    ``rejects`` has partition, offset, broker_time and raw_value, as in ``quarantine``. Only text that is
+    a JSON number as a whole is repaired: ``"1.5"``, but not ``" 1.5"``, ``"+1"`` or ``"NaN"``.
+    """
+    as_text = StructType([StructField(name, StringType()) for name in schemas.PRICE_FIELDS])
+    parsed = with_tick_fields(rejects, F.col("raw_value"), ["partition", "offset", F.col("broker_time").alias("ingestion_time"), "raw_value"])
+    texts = with_json_object(parsed, "raw_value", as_text, "_texts")
+    number = lambda name: F.when(F.col(f"_texts.{name}").rlike(JSON_NUMBER), F.col(f"_texts.{name}").try_cast("double"))
+    repaired = texts.withColumns({name: F.coalesce(name, number(name)) for name in schemas.PRICE_FIELDS})
+    return clean_ticks(repaired.select(*schemas.TICK_COLUMNS))

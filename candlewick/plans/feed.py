@@ -72,8 +72,7 @@ def feed_to_topic(
 ) -> DataFrame:
     """Publish feed ticks as keyed JSON records to a folder, and report events; return the ticks written.
 
-    The records (``key``, ``value``) are what a Kafka sink receives; pass a
-    Kafka writer through ``sinks.write_records`` to publish to a broker.
+    The records (``key``, ``value``) are what a Kafka sink receives.
     """
     path = topic_path or f"{new_run_dir(spark, 'feed_topic')}/records"
     report_events(spark, data_dir, events_path, run_id)

@@ -13,6 +13,7 @@ from candlewick import config, schemas
 from candlewick.config import QualityTier, Timeframe
 from candlewick.functions.columns import normalize_symbol
 from candlewick.operators import candles as K
+from candlewick.operators import corrections as R
 from candlewick.operators import moves as V
 from candlewick.operators import ticks as T
 from candlewick.session import new_run_dir
@@ -92,7 +93,8 @@ def candles_batch(
 
     The candles are computed once and persisted for both writes. Both writes
     replace only the partitions of this replay id, so a rerun leaves the
-    tables as they were. Returns the serving table as read back.
+    tables as they were. In tables that a stream or an earlier replay also wrote,
+    a replay's candles count. Returns the serving table as read back.
     """
     if serving_path is None or history_path is None:
         root = new_run_dir(spark, "candles_batch")
@@ -105,8 +107,8 @@ def publish_candles(candles: DataFrame, serving_path: str, history_path: str, re
     """Write candles, computed once, to both tables; return the serving table as read back."""
     table = candles.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_serving(table, serving_path, replay_id)
-        sinks.write_history(table, history_path, replay_id)
+        sinks.write_serving(table, serving_path, sinks.replay_version(replay_id))
+        sinks.write_history(table, history_path, sinks.replay_version(replay_id))
     finally:
         table.unpersist()
     return sinks.read_serving(candles.sparkSession, serving_path).select("timeframe", *schemas.CANDLE_COLUMNS)
@@ -137,12 +139,12 @@ def history_backfill(
     history_path: str | None = None,
     replay_id: int = 0,
 ) -> DataFrame:
-    """Rebuild final candles of [from_date, to_date] in a history that ``candles_batch`` or a stream also writes.
+    """Rebuild the candles of [from_date, to_date] in a history that ``candles_batch`` or a stream also writes.
 
     Every window lies within one day, so ticks of other days are left out before any shuffle.
-    The (timeframe, date) partitions of this replay id in the range are replaced, also where no
-    ticks are left; all others stay.
-    In a history with streamed versions, pass an id above theirs, as readers take the newest.
+    All that history holds for these dates is replaced, also where no ticks are left: readers
+    get the rebuilt candles only. Other dates stay as they are. A later rebuild of the same
+    dates needs a higher ``replay_id`` than the last one, unless it is to repeat it.
     """
     path = history_path or f"{new_run_dir(spark, 'backfill')}/history"
     ticks = clean_ticks(spark, data_dir)
@@ -154,11 +156,49 @@ def history_backfill(
         ticks = ticks.filter(F.to_date("event_time") <= F.lit(to_date))
         dates &= day <= F.lit(to_date)
     good = T.gate_ticks(T.enrich_ticks(T.dedup_ticks(ticks)))
-    sinks.replace_history(K.candle_table(good, config.TIMEFRAMES), path, replay_id, dates)
-    rebuilt = spark.read.parquet(path).filter((F.col("batch_id") == replay_id) & dates)
+    version = sinks.replay_version(replay_id)
+    sinks.replace_history(K.candle_table(good, config.TIMEFRAMES), path, version, dates)
+    rebuilt = spark.read.parquet(path).where((F.col("batch_id") == version) & dates & (F.col("tick_count") > 0))
     return rebuilt.select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
+def quarantine_replay(
+    spark: SparkSession,
+    data_dir: str,
+    serving_path: str | None = None,
+    history_path: str | None = None,
+    quarantine_path: str | None = None,
+    replay_id: int = 1,
+) -> DataFrame:
+    """Rebuild the candles that lack ticks rejected only because their numbers were sent as text.
+
+    Only windows that hold such a tick are computed again, from all of their ticks, and only
+    those candles get a new version in the serving table and history. Records that stay
+    unusable go to the quarantine table with their reason. ``replay_id`` must be above that of the
+    replay being corrected. Returns the corrected candles with the number of repaired ticks in each.
+    """
+    root = new_run_dir(spark, "quarantine_replay")
+    records = tick_records(spark, data_dir)
+    rejects = T.quarantine(records).drop("product_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        repaired = sinks.write_run(T.repaired_ticks(rejects), f"{root}/repaired", replay_id)
+        unusable = rejects.join(repaired.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        sinks.write_run(unusable, quarantine_path or f"{root}/rejects", replay_id)
+    finally:
+        rejects.unpersist()
+
+    clean = T.clean_ticks(T.parse_tick_records(records))
+    corrected = sinks.write_run(R.corrected_candles(clean, repaired), f"{root}/corrected", replay_id)
+    sinks.correct_candles(
+        corrected.drop("repaired_ticks"),
+        R.touched_candles(repaired),
+        serving_path or f"{root}/serving",
+        history_path or f"{root}/history",
+        sinks.replay_version(replay_id),
+    )
+    return corrected
+
+
 def daily_range_trend(spark: SparkSession, data_dir: str, seconds: int = 3600) -> DataFrame:
     """Per product and hour, the last price against its rolling 24-hour open and range."""
     return V.daily_trend(gated_ticks(spark, data_dir), seconds)
