@@ -98,6 +98,16 @@ def final_candles(history: DataFrame) -> DataFrame:
     return latest_versions(history).select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
+def product_catalogue(final: DataFrame) -> DataFrame:
+    """Per timeframe and product: candles, ticks, and the first and last window start."""
+    return final.groupBy("timeframe", "product_id").agg(
+        F.count("*").alias("candles"),
+        F.sum("tick_count").alias("ticks"),
+        F.min("window_start_ts").alias("first_window_start_ts"),
+        F.max("window_start_ts").alias("last_window_start_ts"),
+    )
+
+
 def version_audit(history: DataFrame) -> DataFrame:
     """Per candle: versions, retry copies, batch range, final count, monotone growth.
 

@@ -1,4 +1,4 @@
-"""Consecutive pairs along an ordered column, without one task per group.
+"""Numbers and consecutive pairs along an ordered column, without one task per group.
 
 A plain ``lead`` over ``partitionBy(key)`` sends all of a key's rows to one
 task: a topic partition or a hot product can hold a third of the data. Here
@@ -55,3 +55,17 @@ def next_pairs(
     for c in carry:
         out += [F.col(f"_p.{c}").alias(f"prev_{c}"), F.col(f"_n.{c}").alias(f"next_{c}")]
     return pairs.select(*out)
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: str, bucket: Column) -> DataFrame:
+    """``df`` with ``n``, each row's place among those of its key, from 1, by ``order``.
+
+    Rows are numbered within buckets, and each bucket starts after the rows of the earlier
+    ones. ``bucket`` must be monotone in ``order``, and ``order`` without repeats.
+    """
+    rows = df.withColumn("_b", bucket)
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*keys, "_b").agg(F.count("*").alias("_size"))
+    before = sizes.select(*keys, "_b", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_b").orderBy(order))
+    return rows.withColumn("_place", place).join(before, [*keys, "_b"]).withColumn("n", F.col("_before") + F.col("_place")).select(*df.columns, "n")

@@ -8,11 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
+from candlewick.operators import backtest as B
 from candlewick.operators import history as H
 from candlewick.operators import serving as S
 from candlewick.session import new_run_dir
 from candlewick.sources import sinks
 from candlewick.sources.tables import candle_history
+from candlewick.streaming import newest as N
+from candlewick.streaming.jobs import run_to_the_end
 
 DEFAULT_AS_OF = S.DEFAULT_AS_OF
 
@@ -166,6 +169,30 @@ def history_compaction(spark: SparkSession, data_dir: str, output_path: str | No
     return spark.read.parquet(path).select("timeframe", *schemas.CANDLE_COLUMNS)
 
 
+def history_by_product(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rewrite the final candles so that one product's can be read without the rest; return what each product has."""
+    path = output_path or f"{new_run_dir(spark, 'history_by_product')}/history"
+    sinks.write_by_product(_final(spark, data_dir).select("timeframe", *schemas.CANDLE_COLUMNS), path)
+    return H.product_catalogue(spark.read.parquet(path))
+
+
+def newest_candles(spark: SparkSession, data_dir: str, keep: int = N.KEEP, root: str | None = None) -> DataFrame:
+    """Keep a table of each series' newest candles from the history, read as a stream; return the table.
+
+    Dashboards then read that table instead of the whole history. On the same ``root`` the job resumes.
+    """
+    root = root or new_run_dir(spark, "newest_candles")
+    schema = candle_history(spark, data_dir).schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "candle_history.parquet").parquet(data_dir)
+    run_to_the_end([N.start_newest_query(stream, f"{root}/newest", f"{root}/checkpoint", keep, available_now=True)])
+    return N.read_newest(spark, f"{root}/newest")
+
+
+def candle_backtest(spark: SparkSession, data_dir: str, timeframe: str = "1m", fast: int = B.FAST, slow: int = B.SLOW) -> DataFrame:
+    """Per product, the outcome of a moving-average strategy on past candles, against simply holding the product."""
+    return B.moving_average_backtest(H.latest_versions(candle_history(spark, data_dir), timeframe), fast, slow)
+
+
 def candle_update_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successive version of a candle: up or down against the previous version."""
     return H.update_direction(candle_history(spark, data_dir))

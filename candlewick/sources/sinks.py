@@ -122,16 +122,21 @@ def replace_history(candles: DataFrame, path: str, batch_id: int, dates: Column,
     ``dates`` is a condition on the partition columns. Earlier versions of a candle that is
     written again are outdated by it; candles that aren't written again are withdrawn.
     """
-    candles = candles.persist(StorageLevel.MEMORY_AND_DISK)
+    spark, schema, keys = candles.sparkSession, _versioned(candles, batch_id).schema, list(schemas.HISTORY_PARTITIONS)
+    write = lambda rows, mode: rows.write.format(storage.fmt).options(**storage.options).mode(mode)
+    write(spark.createDataFrame([], schema), "append").partitionBy(*VERSIONED_HISTORY_PARTITIONS).save(path)  # a table to read
+    present = storage.read(spark, path, schema).where(dates)
+    rows = _withdrawn(candles, present.where(F.col("batch_id") != batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        spark, schema = candles.sparkSession, _versioned(candles, batch_id).schema
-        spark.createDataFrame([], schema).write.format(storage.fmt).options(**storage.options).mode("append").partitionBy(
-            *VERSIONED_HISTORY_PARTITIONS
-        ).save(path)  # so that there is a table to read
-        present = storage.read(spark, path, schema).where(dates)
-        write_history(_withdrawn(candles, present), path, batch_id, storage)
+        # The write replaces only partitions that get rows; others of an earlier run are replaced by empty ones.
+        own = present.where(F.col("batch_id") == batch_id).select(keys).distinct()
+        left = own.join(rows.select(keys).distinct(), keys, "left_anti").collect()  # at most one per timeframe and day
+        write_history(rows, path, batch_id, storage)
+        for row in left:
+            folder = "/".join(f"{key}={row[key]}" for key in keys)
+            write(spark.createDataFrame([], candles.drop(*keys).schema), "overwrite").save(f"{path}/{folder}/batch_id={int(batch_id)}")
     finally:
-        candles.unpersist()
+        rows.unpersist()
 
 
 def correct_candles(
@@ -154,6 +159,18 @@ def write_dated(candles: DataFrame, path: str) -> None:
     overwrite_partitions(candles, path, schemas.HISTORY_PARTITIONS)
 
 
+def write_by_product(candles: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
+    """Write candles so that one product's can be read without the rest, in place of what ``path`` held.
+
+    Files are sorted by product, so a product lies in few row groups, and each row group's
+    bounds and Bloom filter tell a reader whether to skip it. A product with very many
+    candles spans several files.
+    """
+    order = ["timeframe", "product_id", "window_start_ts"]
+    writer = candles.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("timeframe")
+    writer.options(**{"parquet.bloom.filter.enabled#product_id": "true", "parquet.block.size": row_group_bytes}).parquet(path)
+
+
 # Double fields of a tick record; a non-finite value is written as a bare
 # JSON token (NaN, Infinity, -Infinity) so that it reads back as a number.
 _RECORD_NUMBERS = "|".join(schemas.PRICE_FIELDS)
