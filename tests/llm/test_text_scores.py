@@ -89,3 +89,36 @@ def test_page_text_beside_the_best_container():
     menu = "<ul><li><a href=/a>First other page</a><li><a href=/b>Second other page</a></ul>"
     page = f"<div><h1>Title</h1>{menu}<div><p>{body}</p><p>{body}</p></div><p>One more remark.</p><div>Short end</div></div>"
     assert extraction.main_text(page).split("\n") == ["Title", body.strip(), body.strip(), "One more remark.", "Short end"]
+
+
+LONG = "A long paragraph, with commas, and with more than enough words to be the text of this page."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<div class="content has-sidebar"><p>{LONG}</p></div>', LONG),
+        (f"<body><form action=/x><h1>Title</h1><p>{LONG}</p></form></body>", f"Title\n{LONG}"),
+        (f'<article><p class="overflow-hidden">One.</p><p class="market-share">Two.</p><p class="side-by-side">{LONG}</p></article>', f"One.\nTwo.\n{LONG}"),
+        (f'<article><h1 title="The hidden valley">Valley</h1><p>{LONG}</p></article>', f"Valley\n{LONG}"),
+        (f'<article><h1 title="5" tall">Five inches</h1><p>{LONG}</p></article>', f"Five inches\n{LONG}"),
+        (f"<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be so.</p><p>{LONG}</p></article>", f"Let x=2 be so.\n{LONG}"),
+        (f"<article><p>One <svg><title>i</title><path d='M0'/></svg>sentence <script>if (a<b) x()</script>only.</p><p>{LONG}</p></article>", f"One sentence only.\n{LONG}"),
+        (f"<body><header><a href=/>Site</a><p>The tagline, of the site</p></header><div><h1>Title</h1><p>{LONG}</p></div></body>", f"Title\n{LONG}"),
+        (f'<div id="wrap"><div class="main-menu"><a href=/>Home</a></div><div class="post"><h2>Title</h2><p>{LONG}</p></div><div id="comments"><p>{LONG} {LONG} {LONG}</p></div></div>', f"Title\n{LONG}"),
+        (f"<table><tr><td class=nav><a href=/a>First</a><td><font><b>Title</b><p>{LONG}</p></font></table>", f"Title\n{LONG}"),
+        (f"<section class='section'><div class=row><div class='col-8'><p>{LONG}</p><p>{LONG}</p></div><div class='col-4 sidebar'><p>More</p></div></div></section>", f"{LONG}\n{LONG}"),
+        (f'<article hidden="until-found"><p>{LONG}</p></article><p hidden>No</p><p aria-hidden="true">No</p><p style="color:red; display: none">No</p>', LONG),
+    ],
+)
+def test_pages_of_common_layouts(page, text):
+    assert extraction.main_text(page) == text
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 1), (3, "v", "", 1), (4, "w", f"<p>{LONG}" * 20_000, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = sorted((r.page_id, r.n_chars, len(r.text)) for r in extraction.extract_pages(pages).collect())
+    size = len(extraction.main_text(PAGE))
+    assert found == [(1, size, size)] * 2 + [(2, 0, 0), (3, 0, 0), (4, 20_000 * (len(LONG) + 1) - 1, 20_000 * (len(LONG) + 1) - 1)]
+    assert extraction.extract_pages(pages.limit(0)).count() == 0
