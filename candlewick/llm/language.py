@@ -14,14 +14,15 @@ from candlewick.llm.textblocks import IS_DIGIT, IS_UPPER, IS_WORD, Block, blocks
 from candlewick.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Expected number of labelled texts that the filter learns from, chosen by a hash of the id.
-TRAIN_ROWS = 20_000
+#: Expected number of texts of each language that the filter learns from, chosen by a hash of the id. Of a rarer one it learns from all.
+TRAIN_ROWS = 8_000
 #: An n-gram belongs to a language if it makes up this share of the language's n-grams or more.
 #: At most 1 / MIN_SHARE n-grams a language reach it, so the filter's load is bounded.
 MIN_SHARE = 2e-5
 SLOTS = 1 << 19
 HASHES = 2
-MAX_LANGUAGES = 64
+#: Languages in one word of the filter; further ones take further words.
+WORD_LANGUAGES = 64
 
 #: Letters stay; every other ASCII byte is a word boundary.
 _LETTERS = np.where(IS_WORD & ~IS_DIGIT, np.arange(256), 32).astype(np.uint8)
@@ -44,16 +45,18 @@ def ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``slots`` holds one word of language bits for each position of the filter."""
+    """``slots`` holds a bit for each language at each position of the filter, 64 languages to a row."""
 
     languages: list[str]
     slots: np.ndarray
 
     @classmethod
-    def build(cls, grams: np.ndarray, masks: np.ndarray, languages: list[str], slots: int = SLOTS) -> LanguageFilter:
-        table = np.zeros(slots, np.uint64)
+    def build(cls, grams: np.ndarray, lang: np.ndarray, languages: list[str], slots: int = SLOTS) -> LanguageFilter:
+        """The filter of the n-grams ``grams``, each typical of the language with the number beside it."""
+        table = np.zeros((-(-len(languages) // WORD_LANGUAGES), slots), np.uint64)
+        bits = np.uint64(1) << (lang % WORD_LANGUAGES).astype(np.uint64)
         for at in cls._positions(grams, slots):
-            np.bitwise_or.at(table, at, masks)
+            np.bitwise_or.at(table, (lang // WORD_LANGUAGES, at), bits)
         return cls(languages, table)
 
     @staticmethod
@@ -65,14 +68,14 @@ class LanguageFilter:
     def shares(self, block: Block) -> np.ndarray:
         """For each text and language, the share of n-grams in it, less the filter's false positives."""
         text, grams = ngrams(block)
-        found = np.uint64(0xFFFFFFFFFFFFFFFF)
-        for at in self._positions(grams, len(self.slots)):
-            found = found & self.slots[at]
+        places = list(self._positions(grams, self.slots.shape[1]))
         n = np.maximum(np.bincount(text, minlength=len(block)), 1)
         out = np.zeros((len(block), len(self.languages)))
         for k in range(len(self.languages)):
-            bit = np.uint64(1 << k)
-            false = ((self.slots & bit) != 0).mean() ** HASHES
+            word, bit = self.slots[k // WORD_LANGUAGES], np.uint64(1 << k % WORD_LANGUAGES)
+            if k % WORD_LANGUAGES == 0:
+                found = np.bitwise_and.reduce([word[at] for at in places])
+            false = ((word & bit) != 0).mean() ** HASHES
             hits = np.bincount(text[(found & bit) != 0], minlength=len(block)) / n
             out[:, k] = np.clip((hits - false) / (1 - false), 0, 1)
         return out
@@ -81,12 +84,13 @@ class LanguageFilter:
 def learn(texts: DataFrame, train_rows: int = TRAIN_ROWS) -> LanguageFilter:
     """The filter of the n-grams typical of each ``lang`` in ``texts`` (doc_id, text, lang).
 
+    Learns from about ``train_rows`` texts of each language, so a rare one is learnt as well.
     Spark counts n-grams; only those frequent in a language, a bounded number, reach the driver.
     """
     texts = texts.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    share = train_rows / max(texts.count(), 1)
-    if share < 1:
-        texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("rows"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("rows") < train_rows * 1_000_000
+    texts = texts.join(F.broadcast(sizes), "lang").where(drawn)  # a row per language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,19 +105,19 @@ def learn(texts: DataFrame, train_rows: int = TRAIN_ROWS) -> LanguageFilter:
 
     counts = texts.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    typical = counts.join(F.broadcast(totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)), "lang").where(F.col("n") >= F.col("total") * MIN_SHARE)
-    rows = typical.select("lang", "gram").toPandas()
+    rows = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * MIN_SHARE).select("lang", "gram").toPandas()
     counts.unpersist()
     languages = sorted(rows["lang"].unique())
-    masks = np.uint64(1) << rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.uint64)
-    return LanguageFilter.build(rows["gram"].to_numpy(np.uint64), masks, languages)
+    number = rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
+    return LanguageFilter.build(rows["gram"].to_numpy(np.uint64), number, languages)
 
 
 def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every whole text.
 
     A null text, one without a letter, or a model without languages gives ``und`` and 0.
-    On equal shares the language that comes first by name wins.
+    On equal shares the language that comes first by name wins. Repeated rows give equal rows, an
+    empty table none. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

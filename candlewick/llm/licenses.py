@@ -25,7 +25,13 @@ NOTICES = PHRASES | {
     "eclipse public license": "epl",
     "redistribution and use in source and binary forms": "bsd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
 }
+#: Words that tell one licence from another. They must stand as they are: a letter more or less names another one.
+TELLING = frozenset("mit apache 2 cc by nc gnu general lesser affero mozilla eclipse attribution noncommercial non commercial sharealike share alike".split())
 #: One edit (a letter added, lost or changed) is allowed for so many letters.
 LETTERS_PER_EDIT = 10
 
@@ -50,6 +56,7 @@ class Notice:
         self.edits = len(phrase) // LETTERS_PER_EDIT
         bounds = np.linspace(0, len(phrase), self.edits + 2).astype(int).tolist()
         self.seeds = [(self.plain[a:b], a) for a, b in zip(bounds, bounds[1:], strict=False)]
+        self.telling = {word.encode() for word in phrase.split() if word in TELLING}
         self.pattern = regex.compile(rb"(?b)(?<= )(?:%b){e<=%d}(?= )" % (self.plain, self.edits))
 
     def find(self, text: bytes) -> Iterator[tuple[int, bytes, int]]:
@@ -63,7 +70,7 @@ class Notice:
         done = 0
         for start in sorted(starts):
             match = self.pattern.search(text, max(start, done), start + len(self.plain) + 3 * self.edits + 3) if start + len(self.plain) > done else None
-            if match:
+            if match and self.telling <= set(match[0].split()):
                 done = match.end()
                 yield match.start(), match[0], sum(match.fuzzy_counts)
 
@@ -86,6 +93,8 @@ def scan_text(text: str | None, notices: list[Notice]) -> tuple:
     places = [x for found in base.values() for x in found]
     exact = {label for label, found in base.items() if found}
     spans = [(n, *found) for n in notices for found in n.find(line)]
+    # A notice within a longer one is only its beginning.
+    spans = [x for x in spans if not any(y is not x and y[1] <= x[1] and x[1] + len(x[2]) <= y[1] + len(y[2]) and len(y[2]) > len(x[2]) for y in spans)]
     score = max([0.0, *(1.0 for _ in exact), *(1 - edits / len(n.plain) for n, _, _, edits in spans)])
     return (
         len(words),
@@ -105,8 +114,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A word is a run of letters (A-Z in lower case), digits and characters beyond ASCII.
     n_base, first_word, last_word and base_labels tell where the phrases stand word for
     word; labels adds the notices found with edits, which spans lists; score is the likeness
-    of the best find (0: none). Labels are distinct, sorted and joined by commas. A null text
-    counts as empty; without a find the places are null and the labels empty.
+    of the best find (0: none). Words that tell licences apart, such as "mit" or a version
+    number, must stand without an edit. Labels are distinct, sorted and joined by commas. A null text
+    counts as empty; without a find the places are null and the labels empty. Repeated rows give
+    equal rows, an empty table none. Other columns are ignored.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

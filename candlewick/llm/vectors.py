@@ -16,8 +16,6 @@ MIN_COSINE = 0.9
 SHARD_VECTORS, SAME_CENTRE = 1_000, 0.8
 #: Most centres, so that what the driver sends out stays bounded. Beyond it, shards grow.
 MAX_CENTRES = 8_192
-#: How many standard deviations off its nearest centre, seen from a linked one, a vector may lie and still meet it.
-DEVIATIONS = 3.0
 #: Vectors in a block. A larger shard is compared block by block, each pair of blocks in a task of its own.
 BLOCK_VECTORS = 8_192
 
@@ -49,18 +47,16 @@ def spread_centres(drawn: np.ndarray) -> np.ndarray:
 def reached(x: np.ndarray, centres: np.ndarray, least: float) -> list[np.ndarray]:
     """The centres in whose shards each unit vector lies, as rising row numbers.
 
-    The middle of two linked vectors has a nearest centre, and both must lie in its shard. Each is
-    at most half their distance from the middle. In one given direction, such as that between two
-    centres, it is off by that half over the root of the dimension, as a standard deviation.
+    The middle of two linked vectors has a nearest centre, and both lie in its shard: each is at
+    most half their distance from the middle, so that centre can't be much further off than its own nearest.
     """
-    share = min(1.0, DEVIATIONS / np.sqrt(x.shape[1]))
-    off = share * np.sqrt(max(0.0, 2 - 2 * least)) / 2
+    off = np.sqrt(max(0.0, 2 - 2 * least)) / 2
     out = []
     for start in range(0, len(x), 256):
         near = x[start : start + 256] @ centres.T
         best = near.argmax(1)
         apart = np.sqrt(np.maximum(0, 2 - 2 * centres[best] @ centres.T))
-        inside = near.max(1)[:, None] - near <= off * apart
+        inside = near.max(1)[:, None] - near <= off * apart + 1e-9
         inside[np.arange(len(best)), best] = True
         out += [np.flatnonzero(row) for row in inside]
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -122,3 +123,63 @@ def test_pages_of_a_table(spark):
     size = len(extraction.main_text(PAGE))
     assert found == [(1, size, size)] * 2 + [(2, 0, 0), (3, 0, 0), (4, 20_000 * (len(LONG) + 1) - 1, 20_000 * (len(LONG) + 1) - 1)]
     assert extraction.extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Released under the MPL license", ""),
+        ("under the BIT license", ""),
+        ("Apache License, Version 1.1", ""),
+        ("Apache Licence, Version 2", "apache-2"),
+        ("under te MIT licence", "mit"),
+        ("CC BY SA", ""),
+        ("GNU Lesser General Public Licence", "lgpl"),
+        ("Creative Commons Attribution-NonComercial", "cc-by"),
+        ("Creative Comons Attribution-NonCommercial 4.0", "cc-by-nc"),
+    ],
+)
+def test_similar_licences_are_told_apart(text, labels):
+    notices = [licenses.Notice(*item) for item in licenses.NOTICES.items()]
+    assert licenses.scan_text(text, notices)[5] == labels
+
+
+def test_licences_equal_plain_search_on_odd_rows(spark, words):
+    texts = [*(t for _, t in ODD_ROWS), "under the mit license " * 3, words(20_000) + " CC-BY-NC " + words(9), words(50).replace(" ", " cc by nc ", 3)]
+    rows = [(i % 7, text, "x") for i, text in enumerate([*texts, texts[5]])]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, labels string").repartition(3)).collect()
+
+    def plain(text):
+        w = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
+        at = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(w)) if w[i : i + len(phrase.split())] == phrase.split()]
+        places = [i for i, _ in at]
+        return len(w), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in at}))
+
+    assert sorted(map(str, ((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in found))) == sorted(
+        str((i, *plain(text))) for i, text, _ in rows
+    )
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_languages_and_a_rare_one(spark, words):
+    # Seventy made-up languages, each with syllables of its own; the last has three texts among thousands.
+    draw = np.random.default_rng(4)
+    letters = [chr(c) for c in range(ord("a"), ord("z") + 1)]
+    sounds = [["".join(draw.choice(letters, 3)) for _ in range(12)] for _ in range(70)]
+    rows = [(i, words(60, i, sounds[i % 69]), f"l{i % 69:02d}") for i in range(2070)] + [(9000 + i, words(60, i, sounds[69]), "rare") for i in range(3)]
+    docs = spark.createDataFrame([(*r, 1, 0.0) for r in rows], "doc_id long, text string, lang string, rows int, score double")
+    model = language.learn(docs, train_rows=20)
+    assert len(model.languages) == 70
+    fresh = [(i, words(40, 500 + i, sounds[i % 70])) for i in range(140)]
+    fresh += [(200, words(40, 7, sounds[3])), (200, words(40, 7, sounds[3]))]
+    found = language.identify(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()
+    want = {i: "rare" if i % 70 == 69 else f"l{i % 70:02d}" for i in range(140)} | {200: "l03"}
+    assert len(found) == 142 and all(r.lang_pred == want[r.doc_id] and r.score > 0.5 for r in found)
+    assert language.identify(docs.limit(0), model).count() == 0
+    nothing = language.learn(docs.limit(0))
+    assert {r.lang_pred for r in language.identify(docs.limit(3), nothing).collect()} == {"und"}
+
+
+def test_equal_shares_go_to_the_first_name(spark):
+    docs = spark.createDataFrame([(1, "one and the same text", "b"), (2, "one and the same text", "a")], "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in language.identify(docs, language.learn(docs)).collect()} == {"a"}
