@@ -19,6 +19,8 @@ MIN_SIMILARITY = 0.8
 #: 16 bands of 4 values: a pair at the least similarity meets in a band with probability 0.9998.
 BANDS, BAND_VALUES = 16, 4
 SLOTS = BANDS * BAND_VALUES
+#: How common shingles are is counted for so many groups of them, by hash.
+RARITY_SLOTS = 1 << 18
 
 
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -88,16 +90,6 @@ def band_table(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, words_a long, words_b long, bands array<long>")
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], reach: int = 2) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows in the same band bucket that stand next to each other or one apart."""
-    bucket, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        bucket, node = (np.r_[old[-reach:], x.to_numpy()] for old, x in zip((bucket, node), batch.columns, strict=True))
-        for step in range(1, reach + 1):
-            same = bucket[step:] == bucket[:-step]
-            yield pa.RecordBatch.from_arrays([pa.array(node[step:][same]), pa.array(node[:-step][same])], ["a", "b"])
-
-
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """doc_id and the sorted distinct shingles of each text, as unsigned 32-bit numbers."""
 
@@ -128,6 +120,62 @@ def verified(links: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return links.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def _shingles_of(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint32) for x in column]
+
+
+def rarest_shingles(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each text: shingle, doc_id, size (of its whole set), place by rarity, and whether it is ``early``.
+
+    Order the shingles of all texts alike. If two texts share ``least`` of theirs, the first that they share
+    comes before 1 - ``least`` of the larger set, and before about half of that in the smaller one (``early``).
+    With the rarest ones first, a passage that many texts have in common comes last and brings none of them together.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            for x in _shingles_of(batch.column(0)):
+                np.add.at(counts, x % RARITY_SLOTS, 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rarity = np.zeros(RARITY_SLOTS, np.int64)
+    rarity[found["slot"].to_numpy(np.int64)] = found["n"]
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, x in zip(batch.column(0).to_pylist(), _shingles_of(batch.column(1)), strict=True):
+                size = len(x)
+                place = np.arange(int((1 - least) * size + 1e-6) + 1 if size else 0)
+                rare = x[np.lexsort((x, rarity[x % RARITY_SLOTS]))][: len(place)]
+                early = place <= (1 - 2 * least / (1 + least)) * size + 1e-6
+                columns = [rare.astype(np.int64), np.full(len(place), doc_id), np.full(len(place), size), place, early]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "doc_id", "size", "place", "early"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(first, "shingle long, doc_id long, size long, place long, early boolean")
+
+
+def remaining_pairs(rare: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of texts of different groups that may share ``least`` of their shingles.
+
+    ``rare`` comes from ``rarest_shingles``, ``groups`` gives some of its texts (node) a component; the others are alone.
+    Pairs of groups that share a shingle are sought first, so a large group costs no pairs within itself.
+    """
+    rows = rare.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    rows = stored(rows.join(shared, "shingle"), "rare-shingles")
+    side = lambda x: rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("component", "doc_id", "size", "place", "early")])
+    meeting = rows.where("early").select("shingle", F.col("component").alias("component_a")).distinct()
+    meeting = meeting.join(rows.select("shingle", F.col("component").alias("component_b")).distinct(), "shingle").where("component_a != component_b")
+    pairs = side("a").where("early_a").join(meeting, ["shingle", "component_a"]).join(side("b"), ["shingle", "component_b"])
+    smaller = F.struct("size_a", "doc_id_a") < F.struct("size_b", "doc_id_b")
+    most = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))  # shingles that they can still share
+    enough = most + 1e-6 >= least / (1 + least) * (F.col("size_a") + F.col("size_b"))
+    return pairs.where(smaller & enough).select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """doc_id, class_id and kept for every row of ``docs`` (doc_id unique, text).
 
@@ -136,28 +184,27 @@ def near_duplicates(docs: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame
     that links reach, and class_id is its smallest doc_id, which is the one kept. Texts
     without words, null ones included, form one class. An empty table gives no rows.
 
-    In each band bucket every text is compared with the bucket's smallest one, and texts that
-    this leaves apart with one chosen at random for the bucket and with their neighbours in
-    the order of the next band. So work grows with a bucket's size, not with its square.
+    In each band bucket every text is first compared with the bucket's smallest one, which joins most
+    copies. Texts that this leaves apart are compared with all others that share one of
+    their rarest shingles, which no pair of near-duplicates lacks. So no bucket is too large to be searched in full.
     """
     rows = stored(band_table(docs), "bands")
     texts = stored(rows.groupBy("words_a", "words_b").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")), "texts")
-    following = F.element_at("bands", (F.col("i") + 1) % BANDS + 1)
-    buckets = texts.select("node", "bands", F.posexplode("bands").alias("i", "bucket")).select("bucket", following.alias("next"), "node")
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.min_by("node", F.xxhash64("node", "bucket")).alias("other"), F.count("*").alias("n")).where("n > 1")
-    headed = stored(buckets.join(heads, "bucket").select("bucket", "next", "node", "least", "other"), "buckets")
+    buckets = texts.select("node", F.explode("bands").alias("bucket"))
+    heads = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    headed = stored(buckets.join(heads, "bucket").select("bucket", "node", "least"), "buckets")
     met = headed.select(F.col("node").alias("doc_id")).distinct()  # only these texts are read again
     sets = stored(shingle_sets(docs.join(met, "doc_id", "left_semi")), "shingles")
-    pairs = lambda a, b: headed.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    links = stored(verified(pairs("node", "least").distinct(), sets, least), "links")
-    groups = connected_components(links)
-
-    beside = headed.repartitionByRange("bucket", "next", "node").sortWithinPartitions("bucket", "next", "node").select("bucket", "node").mapInArrow(_neighbours, "a long, b long")
-    more = pairs("node", "other").union(beside.select(F.greatest("a", "b"), F.least("a", "b"))).distinct()
-    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
-    apart = more.join(of("a"), "a", "left").join(of("b"), "b", "left").where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    apart = stored(apart.join(links, ["a", "b"], "left_anti"), "apart")
-    groups = connected_components(links.union(verified(apart, sets, least).select("a", "b")))
+    pairs = headed.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    links = stored(verified(pairs, sets, least), "links")
+    groups = stored(connected_components(links), "groups")
+
+    placed = headed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = headed.join(mixed, "bucket", "left_semi").select(F.col("node").alias("doc_id")).distinct()
+    rare = rarest_shingles(stored(sets.join(apart, "doc_id", "left_semi"), "apart"), least)
+    more = verified(stored(remaining_pairs(rare, groups, least), "pairs"), sets, least)
+    groups = connected_components(links.union(more))
 
     classes = texts.select("words_a", "words_b", "node").join(groups, "node", "left").select("words_a", "words_b", F.coalesce("component", "node").alias("class_id"))
     return rows.join(classes, ["words_a", "words_b"]).select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
