@@ -15,7 +15,7 @@ SPACED_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s
 #: Signs that Python takes for white space and the tokenizers don't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: New words after which those not met since the last such point are forgotten.
-MEMORY_WORDS = 750_000
+MEMORY_WORDS = 500_000
 #: Byte-level vocabularies write a byte that can't be printed as a letter from U+0100 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _PRINTED)}
@@ -53,7 +53,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.model = self.tokenizer.model
         self.words = Remembered(self._word, memory_words)
-        self.pieces = Remembered(self._piece, memory_words)
+        self.pieces = Remembered(self._piece, memory_words // 2)
 
     @classmethod
     def of_worker(cls, memory: dict, memory_words: int = MEMORY_WORDS) -> Encoder:
