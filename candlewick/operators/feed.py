@@ -7,6 +7,8 @@ its files are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,8 @@ def subscriptions(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def _ticker_fields(parsed: DataFrame) -> DataFrame:
-    """Ticker messages with the tick fields, numbers defaulted to 0.0."""
+def _ticker_fields(parsed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Ticker messages with the tick fields, numbers defaulted to 0.0, and the text of the fields ``also``."""
     cols = [
         "msg_id",
         "received_at",
@@ -114,6 +116,7 @@ def _ticker_fields(parsed: DataFrame) -> DataFrame:
         F.col("m.time").alias("event_time"),
         C.normalize_symbol(F.col("m.product_id")).alias("_symbol"),
         _defaulted().alias("_defaulted"),
+        *[F.col("m." + name).alias(name) for name in also],
     ]
     return parsed.filter(F.col("m.type") == F.lit("ticker")).select(*cols)
 
@@ -139,8 +142,17 @@ def _subscribed(symbols: DataFrame) -> DataFrame:
 
 
 def _kept(messages: DataFrame, symbols: DataFrame) -> DataFrame:
-    ticks = _ticker_fields(parse_feed(messages)).join(_subscribed(symbols), "_symbol", "left_semi")
-    return ticks.filter(is_complete())
+    return _wanted(_ticker_fields(parse_feed(messages)), symbols)
+
+
+def _wanted(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
+    return ticks.join(_subscribed(symbols), "_symbol", "left_semi").filter(is_complete())
+
+
+def trade_messages(messages: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The rows of ``feed_ticks`` with the message's ``trade_id``, ``last_size`` and ``side`` as text."""
+    parsed = with_json_object(messages, "line", schemas.TRADE_MESSAGE_SCHEMA, "m")
+    return _wanted(_ticker_fields(parsed, schemas.TRADE_FIELDS), symbols)
 
 
 def arrived_ticks(messages: DataFrame, symbols: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from candlewick.operators import candles as K
 from candlewick.operators import feed as FD
 from candlewick.functions import columns as C
 from candlewick.operators import ticks as T
-from candlewick.plans.ticks import publish_candles
+from candlewick.operators import trades as TR
+from candlewick.plans.ticks import gated_ticks, publish_candles
 from candlewick.session import new_run_dir
 from candlewick.sources import sinks
 from candlewick.sources.tables import feed_messages, symbols
@@ -67,6 +68,20 @@ def feed_to_candles(
     return publish_candles(K.candle_table(good), serving_path or f"{root}/serving", history_path or f"{root}/history", run_id)
 
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.trades(feed_messages(spark, data_dir), symbols(spark, data_dir))
+
+
+def trade_candles(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Candles of single trades: true open and close, traded volume and its mean price."""
+    return TR.trade_candles(_trades(spark, data_dir), seconds)
+
+
+def trade_markouts(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Per product and side: how far the market moved after each trade, with good ticks of the topic as quotes."""
+    return TR.markouts(_trades(spark, data_dir), gated_ticks(spark, data_dir), seconds)
+
+
 def feed_to_topic(
     spark: SparkSession, data_dir: str, topic_path: str | None = None, run_id: int = 0, events_path: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
 from candlewick.operators import backtest as B
+from candlewick.operators import correlations as R
 from candlewick.operators import history as H
 from candlewick.operators import serving as S
 from candlewick.session import new_run_dir
@@ -85,6 +86,44 @@ def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.fill_gaps(_final(spark, data_dir))
 
 
+def return_correlations(spark: SparkSession, data_dir: str, min_hours: int = R.MIN_HOURS, hourly_path: str | None = None) -> DataFrame:
+    """Correlation of the hourly price moves of each two products, from one-minute candles.
+
+    Hourly prices are written first, as the number of their products decides how the pairs are divided.
+    """
+    path = hourly_path or f"{new_run_dir(spark, 'correlations')}/hourly"
+    hourly = sinks.write_run(R.hourly_prices(H.latest_versions(candle_history(spark, data_dir), "1m")), path, 0)
+    products = hourly.select("product_id").distinct().count()
+    return R.return_correlations(hourly, 1 + products // R.BLOCK, min_hours)
+
+
+# Reference SQL (DuckDB) for return_correlations with the defaults.
+RETURN_CORRELATIONS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY batch_id DESC) AS rn
+    FROM candle_history WHERE timeframe = '1m'
+  ) WHERE rn = 1 AND isfinite(avg_price) AND avg_price > 0
+), ended AS (
+  SELECT *, epoch(strptime(window_end_ts, '%Y-%m-%dT%H:%M:%S')) AS ended_at FROM latest
+), hourly AS (
+  SELECT product_id, CAST(ceil(ended_at / 3600) AS BIGINT) AS hour, arg_max(avg_price, ended_at) AS price FROM ended GROUP BY ALL
+), hours AS (
+  SELECT product_id, unnest(range(min(hour), max(hour) + 1)) AS hour FROM hourly GROUP BY product_id
+), prices AS (
+  SELECT product_id, hour, last_value(price IGNORE NULLS) OVER (PARTITION BY product_id ORDER BY hour) AS price
+  FROM hours LEFT JOIN hourly USING (product_id, hour)
+), returns AS (
+  SELECT product_id, hour, ln(price / lag(price) OVER (PARTITION BY product_id ORDER BY hour)) AS move FROM prices
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS hours,
+       CASE WHEN min(a.move) < max(a.move) AND min(b.move) < max(b.move) THEN corr(a.move, b.move) END AS correlation
+FROM returns a JOIN returns b ON a.hour = b.hour AND a.product_id < b.product_id
+WHERE a.move IS NOT NULL AND b.move IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 12
+"""
+
+
 def candle_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price range of every final candle, absolute and as a percentage of its average."""
     return S.candle_ranges(_final(spark, data_dir))

@@ -67,6 +67,9 @@ FEED_FIELDS: tuple[str, ...] = (
     "reason",
 )
 FEED_MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in FEED_FIELDS])
+# What a ticker message tells of the trade that caused it.
+TRADE_FIELDS: tuple[str, ...] = ("trade_id", "last_size", "side")
+TRADE_MESSAGE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in (*FEED_FIELDS, *TRADE_FIELDS)])
 
 # Subscription confirmation: the channels and the products on each.
 SUBSCRIPTIONS_SCHEMA = T.StructType(

@@ -21,6 +21,7 @@ REFERENCE_SQL = {
     "candle_ranges": (HP.candle_ranges, HP.CANDLE_RANGES_SQL),
     "history_version_audit": (HP.history_version_audit, HP.HISTORY_VERSION_AUDIT_SQL),
     "timeframe_consistency_check": (HP.timeframe_consistency_check, HP.TIMEFRAME_CONSISTENCY_CHECK_SQL),
+    "return_correlations": (HP.return_correlations, HP.RETURN_CORRELATIONS_SQL),
     "ladder_spread": (HP.ladder_spread, HP.LADDER_SPREAD_SQL),
     "dashboard_ladder": (HP.dashboard_ladder, HP.DASHBOARD_LADDER_SQL),
     "dashboard_chart": (HP.dashboard_chart, HP.DASHBOARD_CHART_SQL),
