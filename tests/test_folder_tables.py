@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from candlewick.plans import history
+from candlewick.plans import history, streams
 from candlewick.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def _rows(df):
     return sorted(map(repr, df.collect()))
 
 
-@pytest.mark.parametrize("job", [history.newest_candles])
+@pytest.mark.parametrize("job", [history.newest_candles, streams.stream_feed_to_topic])
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, small_dir, folder_dir, job):
     rows = _rows(job(spark, folder_dir))
     assert rows and rows == _rows(job(spark, small_dir))
