@@ -19,7 +19,7 @@ def _rows(df):
     return sorted(map(repr, df.collect()))
 
 
-@pytest.mark.parametrize("job", [history.newest_candles, streams.stream_feed_to_topic])
+@pytest.mark.parametrize("job", [history.newest_candles, streams.stream_feed_to_topic, streams.stream_reject_quarantine])
 def test_a_folder_of_files_gives_the_rows_of_one_file(spark, small_dir, folder_dir, job):
     rows = _rows(job(spark, folder_dir))
     assert rows and rows == _rows(job(spark, small_dir))
