@@ -20,6 +20,12 @@ def test_tick_path_has_no_python_udf(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_cleaning_does_not_work_out_the_fields_again(spark, small_dir):
+    plan = _plan(T.clean_ticks(T.parse_tick_records(tick_records(spark, small_dir))))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+
+
 def test_candles_aggregate_partially_before_the_shuffle(spark, small_dir):
     df = K.candles(T.good_ticks(tick_records(spark, small_dir)), 60)
     df.collect()
