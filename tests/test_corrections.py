@@ -72,6 +72,14 @@ def test_replay_changes_only_those_candles(spark, landed, scratch):
         assert sorted(map(tuple, left)) == [(4, "missing_price"), (5, "missing_price"), (6, "missing_price"), (8, "unparsable")]
 
 
+def test_replay_reads_the_landed_records_once(spark, landed, monkeypatch):
+    inputs = []
+    write = sinks.write_run
+    monkeypatch.setattr(sinks, "write_run", lambda df, *args: inputs.extend(df.inputFiles()) or write(df, *args))
+    assert ticks.quarantine_replay(spark, landed).count() == 3
+    assert inputs and not [path for path in inputs if "/landed/" in path]
+
+
 def test_replay_on_sample_equals_a_full_rebuild(spark, small_dir):
     found = ticks.quarantine_replay(spark, small_dir)
     recs = spark.read.parquet(os.path.join(small_dir, "tick_records.parquet"))
