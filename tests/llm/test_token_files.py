@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import glob
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -15,7 +18,7 @@ from tokenizers import Tokenizer
 
 from candlewick.llm import tokenfiles
 from candlewick.llm.packing import vocabulary_file
-from candlewick.llm.tokens import LowerCaseEncoder, SpacedEncoder
+from candlewick.llm.tokens import LowerCaseEncoder, SpacedEncoder, portions
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY)
 
@@ -42,6 +45,37 @@ def test_encoders_equal_the_tokenizer(encoders, text):
         assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([*"abZ 1'st.,\n\t\x0b\x85 éςΣ世🙂", "  ", " \n ", "\u2003", "\u3000", "\xa0", "İ", "\u0301", "\x1c"]), max_size=20).map("".join), max_size=6))
+def test_columns_are_encoded_like_single_texts(encoders, texts):
+    for encoder, tokenizer in encoders:
+        found = encoder.encode_all(pa.array(texts, pa.string()))
+        assert [np.frombuffer(x, np.uint32).tolist() for x in found] == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
+def test_repeated_words_are_looked_up_once(encoders, words):
+    for encoder, _ in encoders:
+        asked = Counter()
+
+        class Counted(dict):
+            def __missing__(self, word):
+                asked[word] += 1
+                return encoder._word(word)
+
+        encoder = copy.copy(encoder)
+        encoder.words = Counted()
+        encoder.encode_all(pa.array([words(50) + " "] * 40))
+        assert max(asked.values()) == 1
+
+
+def test_portions_hold_all_rows_in_order():
+    texts = ["a" * 30, None, "b", "c" * 500, "", "d" * 60, "e" * 60, None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"]).slice(1)
+    found = [x.column(0).to_pylist() for x in portions(batch, texts=1, size=100)]
+    assert found == [[1, 2], [3], [4, 5], [6, 7]]
+    assert list(portions(batch.slice(0, 0), texts=1)) == []
+
+
 def test_round_trip_and_partial_reads(spark, words, scratch):
     texts = {i: words(5 + i % 40, i) for i in range(3000)} | {5000: None, 5001: "", 5002: words(30_000), 5003: "  two  spaces \n"}
     rows = [(i, text, 0, 0) for i, text in texts.items()] + [(7, texts[7], 1, 1)]  # a repeated row
