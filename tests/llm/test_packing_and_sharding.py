@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 import pytest
 
-from candlewick.llm.packing import fullest, pack, vocabulary_file
+from candlewick.llm.packing import BATCH_PIECES, Packer, fullest, pack, vocabulary_file
 from candlewick.llm.sharding import assign_shards, cuts
 from candlewick.llm.tokens import LowerCaseEncoder
 
@@ -40,6 +40,19 @@ def test_pack_round_trip(spark, words):
         assert used == 256 or used & (used - 1) == 0
 
 
+def test_full_pool_is_handed_on_in_small_batches():
+    packer = Packer(0, capacity=16)
+    for doc_id in range(2 * BATCH_PIECES + 5):
+        packer.add(doc_id, bytes(4 * 8))
+    packer.fill(last=True)
+    batches = list(packer.written())
+    assert len(batches) > 2 and max(map(len, batches)) <= BATCH_PIECES
+    rows = [row for x in batches for row in x.to_pylist()]
+    assert sorted({x["doc_id"] for x in rows}) == list(range(2 * BATCH_PIECES + 5))
+    assert sum(x["length"] for x in rows) == 8 * (2 * BATCH_PIECES + 5)
+    assert not list(packer.written())
+
+
 def test_forgotten_words_are_encoded_again(words):
     from tokenizers import Tokenizer
 
